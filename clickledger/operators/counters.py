@@ -74,7 +74,8 @@ def lookup_counts(requests: DataFrame, totals: DataFrame, key: list[str]) -> Dat
     totals when they are small and falls back to a sort-merge join when they are not.
     """
     joined = requests.join(totals.select(*key, "click_count"), key, "left")
-    return joined.withColumn("click_count", F.coalesce(F.col("click_count"), F.lit(0).cast("long")))
+    return joined.select(*requests.columns,
+                         F.coalesce(F.col("click_count"), F.lit(0).cast("long")).alias("click_count"))
 
 
 def export_row_keys(store: DataFrame) -> DataFrame:
