@@ -1,8 +1,8 @@
 """Wide-column cells rebuilt from put/delete commands.
 
 A put writes one cell (row_key, family, qualifier); a delete removes the whole family of a
-row at that point. A cell is present when its newest put is newer than the newest family
-delete of its row. Both are plain aggregates (combined map-side), then one join.
+row at that point. A put missing its qualifier or value is malformed and changes nothing.
+A cell is present when its newest put is newer than the newest family delete of its row. Both are plain aggregates (combined map-side), then one join.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ CELL = ["row_key", "family", "qualifier"]
 
 def cell_state(ops: DataFrame) -> DataFrame:
     """Current cells: (row_key, family, qualifier, value, seq of the winning put)."""
-    puts = (ops.where(F.col("op") == "put")
+    puts = (ops.where((F.col("op") == "put") & F.col("qualifier").isNotNull() & F.col("value").isNotNull())
             .groupBy(*CELL).agg(F.max_by(F.struct("seq", "value"), "seq").alias("w"))
             .select(*CELL, F.col("w.value").alias("value"), F.col("w.seq").alias("seq")))
     deletes = (ops.where(F.col("op") == "delete")

@@ -3,7 +3,8 @@
 Positions shift with every push and pop, so a list's commands fold in order per key
 (state: the list itself, a deque so pushes and pops at either end are O(1)). Reads over
 the result (lengths, slices, trims, sorted views) are joins and aggregates on
-(key, pos, value) rows.
+(key, pos, value) rows. A command missing an argument its op needs (a pushed value, an
+index, a count) is malformed and changes nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ _OUT = T.StructType([
 ])
 
 
+# Arguments each command needs; without them it is malformed and skipped.
+_NEEDS = {"lpush": ("value",), "rpush": ("value",), "lset": ("a", "value"),
+          "lrem": ("a", "value"), "ltrim": ("a", "b")}
+
+
 def resolve(index: int, n: int) -> int:
     """A possibly negative index as a position in a list of length ``n``."""
     return index + n if index < 0 else index
@@ -39,6 +45,8 @@ class _ListFold:
 
     def step(self, cmd: dict):
         op, items = cmd["op"], self.items
+        if any(cmd[arg] is None for arg in _NEEDS.get(op, ())):
+            return ()
         if op == "lpush":
             items.appendleft(cmd["value"])
         elif op == "rpush":

@@ -5,6 +5,8 @@ every later zincrby adds to it, from 0 when absent. So the state is two aggregat
 newest reset per member, and the sum of increments after it. Both combine map-side, so a
 hot board or member does not land in one task.
 
+A zadd or zincrby without a score is malformed and changes nothing.
+
 Board order is (score, member) ascending, member by bytes; the reverse flips both.
 """
 
@@ -20,6 +22,7 @@ PAIR = ["key", "member"]
 
 def score_state(ops: DataFrame) -> DataFrame:
     """Current (key, member, score) of every member present after the last command."""
+    ops = ops.where((F.col("op") == "zrem") | F.col("score").isNotNull())
     resets = (ops.where(F.col("op").isin("zadd", "zrem"))
               .groupBy(*PAIR).agg(F.max_by(F.struct("seq", "op", "score"), "seq").alias("r"))
               .select(*PAIR, F.col("r.seq").alias("reset_seq"), F.col("r.op").alias("reset_op"),

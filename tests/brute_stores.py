@@ -22,6 +22,8 @@ def _int(text):
 def cells(ops):
     state = {}
     for c in sorted(ops, key=lambda r: r["seq"]):
+        if c["op"] == "put" and (c["qualifier"] is None or c["value"] is None):
+            continue
         if c["op"] == "put":
             state[(c["row_key"], c["family"], c["qualifier"])] = (c["value"], c["seq"])
         else:
@@ -38,7 +40,7 @@ def sets(ops):
             state.setdefault(k, set()).add(m)
         elif c["op"] == "srem":
             state.get(k, set()).discard(m)
-        elif c["op"] == "smove" and m in state.get(k, set()) and c["target"] != k:
+        elif c["op"] == "smove" and m in state.get(k, set()) and c["target"] not in (k, None):
             state[k].discard(m)
             state.setdefault(c["target"], set()).add(m)
     return {k: v for k, v in state.items() if v}
@@ -48,6 +50,8 @@ def scores(ops):
     state = {}
     for c in sorted(ops, key=lambda r: r["seq"]):
         p = (c["key"], c["member"])
+        if c["op"] != "zrem" and c["score"] is None:
+            continue
         if c["op"] == "zadd":
             state[p] = c["score"]
         elif c["op"] == "zincrby":
@@ -61,6 +65,8 @@ def attrs(ops):
     state, errors = {}, []
     for c in sorted(ops, key=lambda r: r["seq"]):
         p = (c["key"], c["field"])
+        if c["op"] in ("hset", "hsetnx") and c["value"] is None:
+            continue
         if c["op"] == "hset":
             state[p] = c["value"]
         elif c["op"] == "hsetnx":
@@ -81,6 +87,9 @@ def lists(ops):
     state, errors = {}, []
     for c in sorted(ops, key=lambda r: r["seq"]):
         k, op = c["key"], c["op"]
+        needs = {"lpush": "v", "rpush": "v", "lset": "av", "lrem": "av", "ltrim": "ab"}.get(op, "")
+        if any(c[{"v": "value", "a": "a", "b": "b"}[x]] is None for x in needs):
+            continue
         lst = state.get(k, [])
         n = len(lst)
         if op == "lpush":
@@ -124,6 +133,17 @@ def values(ops, as_of_us):
                 expired.append((x, live[x][1]))
                 del live[x]
         cur = live.get(k)
+        needs = {"set": "v", "setnx": "v", "setex": "vn", "incrby": "n", "decrby": "n",
+                 "append": "v", "setrange": "vn", "expire": "n", "expireat": "n",
+                 "rename": "t", "renamenx": "t"}.get(op, "")
+        if any(c[{"v": "value", "n": "amount", "t": "target"}[x]] is None for x in needs):
+            if op == "set":
+                prev[c["seq"]] = cur[0] if cur else None
+            elif op in ("incrby", "decrby"):
+                totals[c["seq"]] = None
+            elif op in ("rename", "renamenx") and cur is None:
+                errors.append(c["seq"])
+            continue
         if op == "set":
             prev[c["seq"]] = cur[0] if cur else None
             live[k] = (c["value"].encode(), None)
