@@ -22,6 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REJECT_REASONS = ("too_few_fields", "bad_request", "bad_category", "bad_time", "bad_status")
+# Outcome of a line as a small integer: kept, filtered (category 0), then each reason.
+OUTCOMES = ("kept", "filtered") + REJECT_REASONS
 
 # Whole-value integer text: optional sign, ASCII digits, nothing after (\z, not $, so a
 # trailing newline or carriage return does not pass).
@@ -39,13 +41,15 @@ def _try_int(text: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Tab-separated fields after trailing tabs are stripped."""
-    return F.split(F.regexp_replace(line, r"\t+\z", ""), "\t")
+    return F.split(F.rtrim(line, F.lit("\t")), "\t")
 
 
 def parse_line(line: Column) -> dict[str, Column]:
-    """Columns of a parsed line: ip, ts, day, category_id, referrer, status_code, reason.
+    """Columns of a parsed line: outcome_code, ip, ts, day, category_id, referrer,
+    status_code, reason.
 
     ``reason`` is null for a valid line; the other columns are meaningful only then.
+    ``outcome_code`` indexes :data:`OUTCOMES` (0 kept, 1 filtered, 2.. the reasons).
     """
     fields = split_fields(line)
     n_fields = F.coalesce(F.size(fields), F.lit(0))
@@ -59,7 +63,7 @@ def parse_line(line: Column) -> dict[str, Column]:
     n_tokens = F.coalesce(F.size(tokens), F.lit(0))
     target = F.get(tokens, 1)
     is_category = target.startswith("www")
-    piece = F.get(F.split(F.regexp_replace(target, r"/+\z", ""), "/"), 1)
+    piece = F.get(F.split(F.rtrim(target, F.lit("/")), "/"), 1)
     category = F.when(piece.rlike(_INT_TEXT), _try_int(piece))
     category_id = F.when(is_category, category).otherwise(F.lit(0))
 
@@ -71,7 +75,11 @@ def parse_line(line: Column) -> dict[str, Column]:
               .when(is_category & category.isNull(), F.lit("bad_category"))
               .when(ts.isNull(), F.lit("bad_time"))
               .when(status_code.isNull(), F.lit("bad_status")))
+    code = F.coalesce(
+        F.when(reason.isNotNull(), F.array_position(F.array(*[F.lit(o) for o in OUTCOMES]), reason) - 1),
+        F.when(category_id == 0, F.lit(1)).otherwise(F.lit(0))).cast("int")
     return {
+        "outcome_code": code,
         "ip": ip,
         "ts": ts,
         "day": F.date_format(ts, "yyyyMMdd"),
@@ -100,7 +108,7 @@ def referrer_host(referrer: Column) -> Column:
     ``https://a.example/`` has no host and ``a.example/x/y`` gives ``x``. Case and port are
     kept; an empty host counts as none.
     """
-    pieces = F.split(F.regexp_replace(F.replace(referrer, F.lit("//"), F.lit("/")), r"/+\z", ""), "/")
+    pieces = F.split(F.rtrim(F.replace(referrer, F.lit("//"), F.lit("/")), F.lit("/")), "/")
     host = F.when(F.size(pieces) > 2, F.get(pieces, 1))
     return F.when(host != "", host)
 

@@ -1,79 +1,99 @@
 """Log cleaning: typed clean clicks, the rejects quarantine and the outcome audit.
 
-Each function takes a DataFrame with a ``line`` column (plus any identifying columns) and
-works the same on batch and streaming input.
+Parsing is one projection of column expressions (see :mod:`clickledger.functions.logline`)
+that Spark evaluates once per line with common subexpressions shared. Every later filter
+works on the *output of an aggregate* (the record de-duplication, or the report's own
+``count_if``), never directly on the parse: a filter on the parsed columns would be pushed
+into the scan's projection, and predicates do not share subexpressions, so each line would
+be split and matched once per reference.
+
+Each function takes DataFrames of message records or of lines and works the same on batch
+and streaming input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.logline import parse_line
+from clickledger.functions.logline import OUTCOMES, parse_line, referrer_host
 from clickledger.sources.topic import record_values
 
 RECORD_ID = ["topic", "partition", "offset"]
 CLEAN_COLUMNS = ["ip", "ts", "day", "category_id", "referrer", "status_code"]
+KEPT, FILTERED = 0, 1
+# Text columns are carried as grouping keys of the de-duplication; the others as max().
+_TEXT = {"ip", "day", "referrer", "host", "reason", "rejected_line", "topic"}
 
 
-def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Record id columns (plus ``keep``) and the decoded line."""
-    keep = keep or []
-    return records.select(*RECORD_ID, *keep, record_values(records).alias("line"))
+def parsed_columns(line: Column) -> dict[str, Column]:
+    """Every parsed column of a line, plus its referrer host and, for rejects, the line."""
+    cols = parse_line(line)
+    cols["host"] = referrer_host(cols["referrer"])
+    cols["rejected_line"] = F.when(cols["reason"].isNotNull(), line)
+    return cols
 
 
-def parse(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns, the line, and every parsed column including ``reason``."""
-    cols = parse_line(F.col("line"))
-    return lines.select(*keep, "line", *[c.alias(n) for n, c in cols.items()])
+def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Record id, ``keep`` columns and every parsed column of the decoded value."""
+    cols = parsed_columns(record_values(records))
+    return records.select(*RECORD_ID, *(keep or []), *[c.alias(n) for n, c in cols.items()])
 
 
-def outcome(parsed: DataFrame) -> DataFrame:
-    """Adds ``outcome``: 'kept', 'filtered' (valid, category 0) or the reject reason."""
-    return parsed.withColumn(
-        "outcome",
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("category_id") == 0, F.lit("filtered"))
-        .otherwise(F.lit("kept")))
+def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns and every parsed column of a ``value`` text column."""
+    cols = parsed_columns(F.col("value"))
+    return lines.select(*(keep or []), *[c.alias(n) for n, c in cols.items()])
 
 
-def clean_clicks(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """Valid lines with a non-zero category, as typed clicks."""
-    return (parsed.where(F.col("reason").isNull() & (F.col("category_id") != 0))
-            .select(*keep, *CLEAN_COLUMNS))
+def distinct_records(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per (topic, partition, offset) with ``outcome_code`` and ``columns``.
+
+    A record fetched twice counts once. Copies are identical rows, so grouping on the id
+    plus the text columns and taking max() of the numeric ones returns the record's own
+    values; the aggregate runs map-side first, so only one slim row per record and task is
+    shuffled. Its output is also where later filters on the outcome stop.
+    """
+    keys = [c for c in columns if c in _TEXT and c not in RECORD_ID]
+    values = [c for c in columns if c not in _TEXT and c not in RECORD_ID]
+    return parsed.groupBy(*RECORD_ID, *keys).agg(
+        F.max("outcome_code").alias("outcome_code"), *[F.max(v).alias(v) for v in values])
 
 
-def rejects(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """Lines that fail a check, with the line as read and the first failing reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*keep, "line", "reason")
+def is_kept() -> Column:
+    return F.col("outcome_code") == KEPT
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): a record fetched twice counts once.
+def clean_clicks(records: DataFrame, columns: list[str] | None = None,
+                 keep: list[str] | None = None) -> DataFrame:
+    """Distinct clean clicks (valid, category not 0) of message records.
 
-    Copies of a record are identical rows, so every column derived from them is identical
-    too and a plain ``distinct`` over the projected columns (id included) keeps one per
-    record. That is a hash aggregate with a map-side pass, cheaper than keeping the first of
-    each id. Run it after parsing and projecting so only slim rows are shuffled.
+    ``columns`` picks the parsed columns to carry (default: all clean-click columns);
+    ``keep`` adds record columns such as ``timestamp``.
     """
-    return df.distinct()
+    columns = list(columns or CLEAN_COLUMNS) + list(keep or [])
+    rows = distinct_records(parse_records(records, keep), columns)
+    return rows.where(is_kept()).select(*RECORD_ID, *columns)
 
 
-def clean_record_clicks(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Distinct clean clicks of a batch of message records (id columns kept)."""
-    extra = extra or []
-    parsed = parse(decode_records(records, extra), RECORD_ID + extra)
-    return distinct_records(clean_clicks(parsed, RECORD_ID + extra))
+def rejects(records: DataFrame) -> DataFrame:
+    """Distinct records whose line fails a check: the line as read and the first reason."""
+    rows = distinct_records(parse_records(records), ["rejected_line", "reason"])
+    return (rows.where(F.col("outcome_code") > FILTERED)
+            .select(*RECORD_ID, F.col("rejected_line").alias("line"), "reason"))
 
 
-def record_rejects(records: DataFrame) -> DataFrame:
-    """Distinct rejected records with their line and reason."""
-    parsed = parse(decode_records(records), RECORD_ID)
-    return distinct_records(rejects(parsed, RECORD_ID))
+def line_rejects(parsed_lines: DataFrame) -> DataFrame:
+    """Rejected lines of a plain log file with their reason."""
+    return (parsed_lines.groupBy("rejected_line", "reason")
+            .agg(F.count_if(F.col("outcome_code") > FILTERED).alias("lines"))
+            .where(F.col("lines") > 0)
+            .select(F.col("rejected_line").alias("line"), "reason", "lines"))
 
 
 def outcome_counts(records: DataFrame) -> DataFrame:
     """How many distinct records were kept, filtered or rejected per reason."""
-    parsed = outcome(parse(decode_records(records), RECORD_ID))
-    return (distinct_records(parsed.select(*RECORD_ID, "outcome"))
-            .groupBy("outcome").agg(F.count(F.lit(1)).alias("records")))
+    per_record = distinct_records(parse_records(records), [])
+    names = F.array(*[F.lit(o) for o in OUTCOMES])
+    return (per_record.groupBy("outcome_code").agg(F.count(F.lit(1)).alias("records"))
+            .select(F.element_at(names, F.col("outcome_code") + 1).alias("outcome"), "records"))

@@ -1,4 +1,4 @@
-"""Click reports over clean clicks.
+"""Click reports over parsed, de-duplicated records or clean clicks.
 
 Every aggregate here is a plain ``groupBy`` so Spark combines map-side before the shuffle: a
 hot day, category or client address costs one partial row per task, not one row per click.
@@ -8,39 +8,43 @@ Leaderboards filter ``row_number() <= k`` so Spark inserts a partial top-k
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.logline import referrer_host
-
 CATEGORY_KEY = ["day", "category_id"]
 REFERRER_KEY = ["day", "host", "category_id"]
 
 
-def with_host(clicks: DataFrame) -> DataFrame:
-    """Clicks that have a referrer host, with a ``host`` column."""
-    return clicks.withColumn("host", referrer_host(F.col("referrer"))).where(F.col("host").isNotNull())
+def _clicks(condition: Column | None = None) -> Column:
+    """Number of clean clicks in a group (rows of other outcomes count 0)."""
+    kept = F.col("outcome_code") == 0
+    return F.count_if(kept if condition is None else kept & condition)
+
 
+def daily_category_clicks(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Clean clicks per (day, category_id), optionally per extra ``by`` columns too.
 
-def daily_category_clicks(clicks: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Clicks per (day, category_id), optionally per extra ``by`` columns too."""
-    return (clicks.groupBy(*(by or []), *CATEGORY_KEY)
-            .agg(F.count(F.lit(1)).alias("click_count")))
+    ``rows`` are parsed rows with ``outcome_code``; the count is filtered after the
+    aggregate, so the parse is never re-evaluated by a pushed-down predicate.
+    """
+    return (rows.groupBy(*(by or []), *CATEGORY_KEY).agg(_clicks().alias("click_count"))
+            .where(F.col("click_count") > 0))
 
 
-def daily_referrer_clicks(clicks: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Clicks per (day, host, category_id) among clicks with a referrer host."""
-    return (with_host(clicks).groupBy(*(by or []), *REFERRER_KEY)
-            .agg(F.count(F.lit(1)).alias("click_count")))
+def daily_referrer_clicks(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Clean clicks per (day, host, category_id) among clicks with a referrer host."""
+    return (rows.groupBy(*(by or []), *REFERRER_KEY)
+            .agg(_clicks(F.col("host").isNotNull()).alias("click_count"))
+            .where(F.col("click_count") > 0))
 
 
-def both_reports(clicks: DataFrame, by: list[str] | None = None) -> DataFrame:
+def both_reports(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Both reports as one table: ``report`` is 'category' (host null) or 'referrer'."""
     by = by or []
-    category = daily_category_clicks(clicks, by).select(
+    category = daily_category_clicks(rows, by).select(
         *by, F.lit("category").alias("report"), "day", F.lit(None).cast("string").alias("host"),
         "category_id", "click_count")
-    referrer = daily_referrer_clicks(clicks, by).select(
+    referrer = daily_referrer_clicks(rows, by).select(
         *by, F.lit("referrer").alias("report"), "day", "host", "category_id", "click_count")
     return category.unionByName(referrer)
 
@@ -59,6 +63,7 @@ def top_categories_per_day(daily: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_referrers_per_day(daily_referrers: DataFrame, k: int = 5) -> DataFrame:
+    """Hosts ranked per day by clicks summed over categories; ties by host bytes."""
     per_host = daily_referrers.groupBy("day", "host").agg(F.sum("click_count").alias("click_count"))
     ranked = top_per_group(per_host, ["day"], [F.desc("click_count"), F.asc("host")], k)
     return ranked.select("day", "rank", "host", "click_count")
@@ -96,9 +101,10 @@ def referrer_heavy_hitters(clicks: DataFrame, share: float = 0.01) -> DataFrame:
     and task; the total is a scalar subquery over those same per-host counts. The counts
     returned are exact, which is within any error bound an estimate would be held to.
     """
-    per_host = with_host(clicks).groupBy("host").agg(F.count(F.lit(1)).alias("click_count"))
+    per_host = clicks.groupBy("host").agg(F.count("host").alias("click_count"))
     total = per_host.agg(F.sum("click_count")).scalar()
-    return per_host.where(F.col("click_count") >= total * F.lit(share)).select("host", "click_count")
+    return (per_host.where((F.col("click_count") > 0) & (F.col("click_count") >= total * F.lit(share)))
+            .select("host", "click_count"))
 
 
 def late_click_counts(clicks: DataFrame) -> DataFrame:

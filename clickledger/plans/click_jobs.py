@@ -15,73 +15,84 @@ from clickledger.sources.tables import read_table
 from clickledger.sources.topic import publish_lines, read_records
 
 
-def _clean(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return clean.clean_record_clicks(read_records(spark, data_dir), extra)
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_records(spark, data_dir)
+
+
+def _distinct(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct parsed records (all outcomes) carrying ``columns`` and ``outcome_code``."""
+    return clean.distinct_records(clean.parse_records(_records(spark, data_dir)), columns)
+
+
+def _clicks(spark: SparkSession, data_dir: str, columns: list[str],
+            keep: list[str] | None = None) -> DataFrame:
+    return clean.clean_clicks(_records(spark, data_dir), columns, keep)
 
 
 def click_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed clean clicks, one per distinct record, rejects quarantined separately."""
-    return _clean(spark, data_dir).select(*clean.RECORD_ID, *clean.CLEAN_COLUMNS)
+    return _clicks(spark, data_dir, clean.CLEAN_COLUMNS)
 
 
 def click_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine: distinct records whose line fails a check, with the first reason."""
-    return clean.record_rejects(read_records(spark, data_dir))
+    return clean.rejects(_records(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records per outcome: kept, filtered (category 0) or a reject reason."""
-    return clean.outcome_counts(read_records(spark, data_dir))
+    return clean.outcome_counts(_records(spark, data_dir))
 
 
 def daily_category_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship report: clean clicks per day and content category."""
-    return reports.daily_category_clicks(_clean(spark, data_dir))
+    return reports.daily_category_clicks(_distinct(spark, data_dir, reports.CATEGORY_KEY))
 
 
 def daily_referrer_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean clicks per day, referring host and category."""
-    return reports.daily_referrer_clicks(_clean(spark, data_dir))
+    return reports.daily_referrer_clicks(_distinct(spark, data_dir, reports.REFERRER_KEY))
 
 
 def top_categories_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most clicked categories of each day."""
-    return reports.top_categories_per_day(reports.daily_category_clicks(_clean(spark, data_dir)))
+    return reports.top_categories_per_day(daily_category_clicks(spark, data_dir))
 
 
 def top_referrers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five referring hosts with most clean clicks of each day."""
-    return reports.top_referrers_per_day(reports.daily_referrer_clicks(_clean(spark, data_dir)))
+    return reports.top_referrers_per_day(daily_referrer_clicks(spark, data_dir))
 
 
 def top_clients_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five client addresses with most clean clicks of each day."""
-    return reports.top_clients_per_day(_clean(spark, data_dir))
+    return reports.top_clients_per_day(_clicks(spark, data_dir, ["day", "ip"]))
 
 
 def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct client addresses per day and category."""
-    return reports.daily_unique_visitors(_clean(spark, data_dir))
+    return reports.daily_unique_visitors(_clicks(spark, data_dir, ["day", "category_id", "ip"]))
 
 
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct client addresses per day and category."""
-    return reports.approx_daily_unique_visitors(_clean(spark, data_dir))
+    return reports.approx_daily_unique_visitors(_clicks(spark, data_dir, ["day", "category_id", "ip"]))
 
 
 def approx_referrer_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referring hosts with at least 1% of all referred clean clicks."""
-    return reports.referrer_heavy_hitters(_clean(spark, data_dir))
+    return reports.referrer_heavy_hitters(_clicks(spark, data_dir, ["host"]))
 
 
 def late_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean clicks written on a day before the UTC day their record arrived."""
-    return reports.late_click_counts(_clean(spark, data_dir, ["timestamp"]))
+    return reports.late_click_counts(_clicks(spark, data_dir, ["day"], ["timestamp"]))
 
 
 def recent_clicks_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest five clean clicks of every client address."""
-    return reports.recent_clicks_per_ip(_clean(spark, data_dir, ["timestamp"]))
+    return reports.recent_clicks_per_ip(
+        _clicks(spark, data_dir, ["ip", "category_id", "day"], ["timestamp"]))
 
 
 def log_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +100,9 @@ def log_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rejected lines are quarantined to a folder under the shared checkpoint folder.
     """
-    lines = read_table(spark, data_dir, "log_lines").select(F.col("value").alias("line"))
-    parsed = clean.parse(lines, [])
-    clean.rejects(parsed, []).write.mode("overwrite").parquet(fresh_dir(spark, "log-file-rejects"))
-    return reports.both_reports(clean.clean_clicks(parsed, []))
+    rows = clean.parse_lines(read_table(spark, data_dir, "log_lines"))
+    clean.line_rejects(rows).write.mode("overwrite").parquet(fresh_dir(spark, "log-file-rejects"))
+    return reports.both_reports(rows)
 
 
 def log_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +127,8 @@ def _counter_sink(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     table = fresh_dir(spark, f"{report}-deltas")
 
     def deltas_of(batch: DataFrame) -> DataFrame:
-        clicks = clean.clean_record_clicks(batch).withColumn("batch_id", F.col("partition").cast("long"))
-        return build(clicks, by=["batch_id"])
+        rows = clean.distinct_records(clean.parse_records(batch), key)
+        return build(rows.withColumn("batch_id", F.col("partition").cast("long")), by=["batch_id"])
 
     counters.save_deltas(deltas_of(records), table)
     counters.save_deltas(deltas_of(records.where(F.col("partition") == 3)), table)
@@ -141,7 +151,7 @@ def click_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The same totals the streaming job keeps: stored totals plus every distinct clean click.
     """
-    deltas = reports.both_reports(_clean(spark, data_dir))
+    deltas = reports.both_reports(_distinct(spark, data_dir, reports.REFERRER_KEY))
     category = counters.category_totals(read_table(spark, data_dir, "category_totals"),
                                         deltas.where(F.col("report") == "category"))
     referrer = counters.referrer_totals(read_table(spark, data_dir, "referrer_totals"),

@@ -28,10 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickledger.functions.logline import parse_line, referrer_host
 from clickledger.operators import counters, reports
-from clickledger.operators.clean import RECORD_ID
-from clickledger.sources.topic import record_values
+from clickledger.operators.clean import FILTERED, RECORD_ID, is_kept, parse_records
 
 log = logging.getLogger(__name__)
 
@@ -44,18 +42,13 @@ def _paths(store_dir: str) -> dict[str, str]:
             for name in ("deltas", "rejects", "preview", "_committed")}
 
 
+SLIM_COLUMNS = ["outcome_code", "reason", "rejected_line", "ip", "ts", "day", "category_id",
+                "status_code", "host"]
+
+
 def slim_parsed(records: DataFrame) -> DataFrame:
     """Parsed records reduced to what the counters, rejects and preview need."""
-    line = record_values(records)
-    cols = parse_line(line)
-    return records.select(
-        *RECORD_ID, "timestamp",
-        cols["reason"].alias("reason"),
-        F.when(cols["reason"].isNotNull(), line).alias("line"),
-        cols["ip"].alias("ip"), cols["ts"].alias("ts"), cols["day"].alias("day"),
-        cols["category_id"].alias("category_id"),
-        cols["status_code"].alias("status_code"),
-        referrer_host(cols["referrer"]).alias("host"))
+    return parse_records(records, ["timestamp"]).select(*RECORD_ID, "timestamp", *SLIM_COLUMNS)
 
 
 def _write_batch(store_dir: str, preview_rows: int):
@@ -65,16 +58,11 @@ def _write_batch(store_dir: str, preview_rows: int):
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            clicks = batch.where(F.col("reason").isNull() & (F.col("category_id") != 0))
-            category = reports.daily_category_clicks(clicks).select(
-                F.lit("category").alias("report"), "day", F.lit(None).cast("string").alias("host"),
-                "category_id", "click_count")
-            referrer = (clicks.where(F.col("host").isNotNull())
-                        .groupBy(*reports.REFERRER_KEY).agg(F.count(F.lit(1)).alias("click_count"))
-                        .select(F.lit("referrer").alias("report"), *reports.REFERRER_KEY, "click_count"))
-            counters.save_deltas(category.unionByName(referrer), paths["deltas"], batch_id)
-            counters.save_deltas(batch.where(F.col("reason").isNotNull())
-                                 .select(*RECORD_ID, "line", "reason"), paths["rejects"], batch_id)
+            clicks = batch.where(is_kept())
+            counters.save_deltas(reports.both_reports(batch), paths["deltas"], batch_id)
+            counters.save_deltas(batch.where(F.col("outcome_code") > FILTERED)
+                                 .select(*RECORD_ID, F.col("rejected_line").alias("line"), "reason"),
+                                 paths["rejects"], batch_id)
             preview = (clicks.orderBy(*RECORD_ID).limit(preview_rows)
                        .select(*RECORD_ID, "ip", "ts", "day", "category_id", "host", "status_code"))
             counters.save_deltas(preview, paths["preview"], batch_id)

@@ -94,8 +94,8 @@ def test_matches_model_on_odd_records(spark, odd_dir):
         reason, f = brute.parse(line)
         key = (r["topic"], r["partition"], r["offset"])
         expected[key] = reason or ("filtered" if f["category_id"] == 0 else "kept")
-    parsed = clean.outcome(clean.parse(clean.decode_records(read_records(spark, odd_dir)),
-                                       clean.RECORD_ID))
-    got = {(r.topic, r.partition, r.offset): r.outcome
-           for r in parsed.select(*clean.RECORD_ID, "outcome").distinct().collect()}
+    names = ("kept", "filtered") + ("too_few_fields", "bad_request", "bad_category", "bad_time",
+                                    "bad_status")
+    rows = clean.distinct_records(clean.parse_records(read_records(spark, odd_dir)), [])
+    got = {(r.topic, r.partition, r.offset): names[r.outcome_code] for r in rows.collect()}
     assert got == expected

@@ -50,7 +50,8 @@ def test_stream_restart_and_duplicates_match_batch(spark):
            for r in streaming.click_store_totals(spark, store, empty_cat, empty_ref).collect()}
     clicks = _records(spark, ids)
     expected = {tuple(r[:4]): r.click_count
-                for r in reports.both_reports(clean.clean_record_clicks(clicks)).collect()}
+                for r in reports.both_reports(clean.distinct_records(
+                    clean.parse_records(clicks), reports.REFERRER_KEY)).collect()}
     assert got == expected
     assert got[("category", "20260227", None, 3)] >= 1
     batches = streaming.microbatch_deltas(spark, store).select("batch_id").distinct().count()
