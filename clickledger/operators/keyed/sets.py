@@ -1,47 +1,96 @@
 """Membership sets rebuilt from sadd / srem / smove commands, and set algebra over them.
 
-``smove`` only moves a member its source holds, so its effect depends on earlier commands
-on other keys for the same member. Commands therefore fold per *member* (the unit that
-links keys): the state is the set of keys holding that member. Everything after the
-replay is joins and aggregates on (key, member) rows.
+Every command becomes events on (key, member) pairs: ``sadd`` sets TRUE, ``srem`` FALSE,
+and an ``smove`` (to another key) sets FALSE on its source and, on its target, "TRUE if the
+source held the member just before, else unchanged". The target's value is therefore the
+OR of two earlier events: the source's previous event and the target's previous event.
+Only those arrival events are unknown up front; they form a small dependency graph (one
+node per move) that is resolved by repeated joins until every node is known. A member's
+presence in a set is the value of the newest event of the pair: an aggregate, combined
+map-side, so neither a hot set nor a hot member is gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clickledger.operators.keyed.replay import replay
+from clickledger.session import checkpoint_root
 
 PAIR = ["key", "member"]
-_STATE = T.StructType([T.StructField("key", T.StringType()), T.StructField("member", T.StringType())])
-
-
-class _MemberFold:
-    def __init__(self, entity: tuple):
-        self.member = entity[0]
-        self.keys: set[str] = set()
-
-    def step(self, cmd: dict):
-        op, key = cmd["op"], cmd["key"]
-        if op == "sadd":
-            self.keys.add(key)
-        elif op == "srem":
-            self.keys.discard(key)
-        elif op == "smove" and key in self.keys and cmd["target"] is not None and cmd["target"] != key:
-            self.keys.discard(key)
-            self.keys.add(cmd["target"])
-        return ()
-
-    def finish(self):
-        return [{"key": k, "member": self.member} for k in self.keys]
+_ADD, _REMOVE, _ARRIVE = 1, 0, 2
+
+
+def _events(ops: DataFrame) -> DataFrame:
+    """(key, member, seq, kind, src): one event per pair a command touches."""
+    base = ops.select("seq", "op", "key", "member", "target")
+    moves = base.where((F.col("op") == "smove") & F.col("target").isNotNull()
+                       & (F.col("target") != F.col("key")))
+    simple = base.where(F.col("op").isin("sadd", "srem")).select(
+        "key", "member", "seq",
+        F.when(F.col("op") == "sadd", F.lit(_ADD)).otherwise(F.lit(_REMOVE)).alias("kind"),
+        F.lit(None).cast("string").alias("src"))
+    leave = moves.select("key", "member", "seq", F.lit(_REMOVE).alias("kind"),
+                         F.lit(None).cast("string").alias("src"))
+    arrive = moves.select(F.col("target").alias("key"), "member", "seq",
+                          F.lit(_ARRIVE).alias("kind"), F.col("key").alias("src"))
+    return simple.unionByName(leave).unionByName(arrive)
+
+
+def _resolve_arrivals(events: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+    """(key, member, seq, present) for every arrival event."""
+    spark = events.sparkSession
+    checkpoint_root(spark)
+    w = Window.partitionBy(*PAIR).orderBy("seq")
+    ev = events.withColumn("prev_seq", F.lag("seq").over(w)).checkpoint(eager=True)
+    arrivals = ev.where(F.col("kind") == _ARRIVE).select(
+        "key", "member", "seq", "src", F.col("prev_seq").alias("d2_seq"))
+    leaving = ev.where(F.col("kind") == _REMOVE).select(
+        F.col("key").alias("src"), "member", "seq", F.col("prev_seq").alias("d1_seq"))
+    nodes = arrivals.join(leaving, ["src", "member", "seq"], "left").checkpoint(eager=True)
+    # Values of every event an arrival depends on (arrivals themselves start unknown).
+    refs = (nodes.select(F.col("src").alias("key"), "member", F.col("d1_seq").alias("seq"))
+            .unionByName(nodes.select("key", "member", F.col("d2_seq").alias("seq")))
+            .where(F.col("seq").isNotNull()).distinct())
+    known = (ev.join(refs, ["key", "member", "seq"], "left_semi")
+             .select("key", "member", "seq",
+                     F.when(F.col("kind") == _ARRIVE, F.lit(None).cast("boolean"))
+                     .otherwise(F.col("kind") == _ADD).alias("present")))
+    known = known.unionByName(
+        nodes.join(known.select("key", "member", "seq"), ["key", "member", "seq"], "left_anti")
+        .select("key", "member", "seq", F.lit(None).cast("boolean").alias("present"))
+    ).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        v1 = known.select(F.col("key").alias("src"), "member", F.col("seq").alias("d1_seq"),
+                          F.col("present").alias("v1"))
+        v2 = known.select("key", "member", F.col("seq").alias("d2_seq"), F.col("present").alias("v2"))
+        step = (nodes.join(v1, ["src", "member", "d1_seq"], "left")
+                .join(v2, ["key", "member", "d2_seq"], "left"))
+        d1 = F.when(F.col("d1_seq").isNull(), F.lit(False)).otherwise(F.col("v1"))
+        d2 = F.when(F.col("d2_seq").isNull(), F.lit(False)).otherwise(F.col("v2"))
+        value = F.when(d1 | d2, F.lit(True)).when(~d1 & ~d2, F.lit(False))
+        resolved = step.select("key", "member", "seq", value.alias("present"))
+        updated = (known.join(resolved.withColumnRenamed("present", "new"), ["key", "member", "seq"], "left")
+                   .select("key", "member", "seq", F.coalesce("present", "new").alias("present"),
+                           (F.col("present").isNull() & F.col("new").isNotNull()).alias("changed"))
+                   ).checkpoint(eager=True)
+        known = updated.drop("changed")
+        if updated.where(F.col("changed")).isEmpty():
+            break
+    else:
+        raise RuntimeError("set moves did not resolve")
+    return known.join(nodes.select("key", "member", "seq"), ["key", "member", "seq"], "left_semi")
 
 
 def set_state(ops: DataFrame) -> DataFrame:
     """Current (key, member) rows after every command."""
-    cmds = ops.select("seq", "op", "key", "member", "target")
-    return replay(cmds, ["member"], _MemberFold, _STATE)
+    events = _events(ops)
+    last = (events.groupBy(*PAIR).agg(F.max_by(F.struct("seq", "kind"), "seq").alias("e"))
+            .select(*PAIR, F.col("e.seq").alias("seq"), F.col("e.kind").alias("kind")))
+    arrivals = _resolve_arrivals(events)
+    return (last.join(arrivals, ["key", "member", "seq"], "left")
+            .where((F.col("kind") == _ADD) | ((F.col("kind") == _ARRIVE) & F.col("present")))
+            .select(*PAIR))
 
 
 def named_keys(ops: DataFrame) -> DataFrame:
