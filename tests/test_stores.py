@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.operators.keyed import cells, lists, scores, sets, values
+from clickledger.operators.keyed import attrs, cells, lists, scores, sets, values
 from clickledger.operators.keyed.common import glob_to_regex
 from clickledger.plans import store_jobs as S
 from tests import brute_stores as B
@@ -189,3 +189,23 @@ def test_value_replay_model(spark, odd_dir):
         == sorted(expired)
     errs = S.store_command_errors(spark, odd_dir).where(F.col("store") == "value").collect()
     assert sorted(r.seq for r in errs) == sorted(errors)
+
+
+def test_attr_increments_overflow_and_integer_text(spark):
+    big = str((1 << 63) - 2)
+    rows = [("a", "hset", big), ("a", "hincrby", "5"), ("a", "hincrby", "1"), ("a", "hincrby", "1"),
+            ("a", "hincrby", "-10"),
+            ("b", "hincrby", "007"), ("b", "hincrby", "-0"), ("b", "hincrby", "4"), ("b", "hsetnx", "x"),
+            ("c", "hsetnx", "n/a"), ("c", "hincrby", "1"), ("c", "hset", "2"), ("c", "hincrby", "3"),
+            ("d", "hset", None), ("d", "hsetnx", "7"), ("d", "hdel", None), ("d", "hincrby", "2"),
+            ("e", "hincrby", "9223372036854775808"), ("e", "hset", "-9223372036854775808"),
+            ("e", "hincrby", "-1")]
+    data = [(i, TS, op, "user:1", f, v) for i, (f, op, v) in enumerate(rows)]
+    ops = spark.createDataFrame(data, "seq long, ts timestamp, op string, key string, field string, value string")
+    expected, errors = B.attrs([{"seq": i, "op": op, "key": k, "field": f, "value": v}
+                                for i, _, op, k, f, v in data])
+    replayed = attrs.attr_replay(ops)
+    got = {(r.key, r.field): r.value for r in attrs.attr_state(replayed).collect()}
+    assert got == expected
+    assert sorted(r.seq for r in attrs.attr_errors(replayed).collect()) == sorted(errors)
+    assert got[("user:1", "a")] == str((1 << 63) - 1 - 10)
