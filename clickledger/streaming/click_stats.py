@@ -24,6 +24,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +40,7 @@ DELTA_SCHEMA = "report string, day string, host string, category_id int, click_c
 
 def _paths(store_dir: str) -> dict[str, str]:
     return {name: os.path.join(store_dir, name)
-            for name in ("deltas", "rejects", "preview", "_committed")}
+            for name in ("deltas", "rejects", "preview", "_committed", "snapshots", "_snapshots")}
 
 
 SLIM_COLUMNS = ["outcome_code", "reason", "rejected_line", "ip", "ts", "day", "category_id",
@@ -115,10 +116,60 @@ def rejected_lines(spark: SparkSession, store_dir: str) -> DataFrame:
                                 paths["_committed"])
 
 
+def _latest_snapshot(spark: SparkSession, store_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest committed roll-up and the last batch id it covers (-1 when none)."""
+    paths = _paths(store_dir)
+    try:
+        marks = spark.read.parquet(paths["_snapshots"])
+    except AnalysisException:
+        return None, -1
+    upto = marks.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    snapshot = spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(paths["snapshots"], f"upto={upto}"))
+    return snapshot, int(upto)
+
+
+def _store_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Summed counts of the latest roll-up plus every committed batch after it."""
+    snapshot, upto = _latest_snapshot(spark, store_dir)
+    deltas = microbatch_deltas(spark, store_dir).where(F.col("batch_id") > upto).drop("batch_id")
+    return deltas if snapshot is None else snapshot.unionByName(deltas)
+
+
+def roll_up(spark: SparkSession, store_dir: str) -> int:
+    """Fold committed per-batch deltas into a day-partitioned snapshot; returns its last batch.
+
+    A 2-second trigger makes tens of thousands of delta folders a day. The snapshot holds one
+    row per counter key, partitioned by ``day`` so day-bounded reads prune; it is written to
+    a new folder and becomes visible only when its marker is written, so a failed roll-up
+    changes nothing and readers never see a half-written one. Safe to run while the stream
+    is writing: only batches committed before it starts are folded in.
+    """
+    paths = _paths(store_dir)
+    committed = spark.read.parquet(paths["_committed"]).agg(F.max("batch_id")).first()[0]
+    _, upto = _latest_snapshot(spark, store_dir)
+    if committed is None or committed <= upto:
+        return upto
+    key = ["report", "day", "host", "category_id"]
+    deltas = microbatch_deltas(spark, store_dir).where(F.col("batch_id") <= committed)
+    snapshot, _ = _latest_snapshot(spark, store_dir)
+    parts = deltas.where(F.col("batch_id") > upto).drop("batch_id")
+    if snapshot is not None:
+        parts = snapshot.unionByName(parts)
+    totals = parts.groupBy(*key).agg(F.sum("click_count").cast("long").alias("click_count"))
+    (totals.repartition("day").write.mode("overwrite").partitionBy("day")
+     .parquet(os.path.join(paths["snapshots"], f"upto={committed}")))
+    (spark.range(1).select(F.lit(committed).cast("long").alias("upto"),
+                           F.current_timestamp().alias("written_at"))
+     .write.mode("append").parquet(paths["_snapshots"]))
+    return int(committed)
+
+
 def click_store_totals(spark: SparkSession, store_dir: str, category_seed: DataFrame,
                        referrer_seed: DataFrame) -> DataFrame:
-    """Both stored counters: seed totals plus the deltas of every committed batch."""
-    deltas = microbatch_deltas(spark, store_dir)
+    """Both stored counters: seed totals plus the latest roll-up and later committed batches."""
+    deltas = _store_deltas(spark, store_dir)
     category = counters.category_totals(category_seed, deltas.where(F.col("report") == "category"))
     referrer = counters.referrer_totals(referrer_seed, deltas.where(F.col("report") == "referrer"))
     return (category.select(F.lit("category").alias("report"), "day",

@@ -39,6 +39,7 @@ def test_stream_restart_and_duplicates_match_batch(spark):
     q = streaming.start_click_stats(topic_stream(spark, path=source, max_files_per_trigger=1),
                                     store, ckpt, trigger={"availableNow": True})
     q.awaitTermination()
+    assert streaming.roll_up(spark, store) >= 0
     _records(spark, second).repartition(2).write.mode("append").parquet(source)
     q = streaming.start_click_stats(topic_stream(spark, path=source, max_files_per_trigger=1),
                                     store, ckpt, trigger={"availableNow": True})
@@ -54,6 +55,13 @@ def test_stream_restart_and_duplicates_match_batch(spark):
                     clean.parse_records(clicks), reports.REFERRER_KEY)).collect()}
     assert got == expected
     assert got[("category", "20260227", None, 3)] >= 1
+    streaming.roll_up(spark, store)
+    streaming.roll_up(spark, store)
+    rolled = {tuple(r[:4]): r.click_count
+              for r in streaming.click_store_totals(spark, store, empty_cat, empty_ref).collect()}
+    assert rolled == expected
+    rejected = {r.line for r in streaming.rejected_lines(spark, store).collect()}
+    assert rejected == {LINES[4], LINES[6]}
     batches = streaming.microbatch_deltas(spark, store).select("batch_id").distinct().count()
     assert batches >= 4
     previews = streaming.preview_rows(spark, store).groupBy("batch_id").count().collect()
