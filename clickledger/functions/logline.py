@@ -27,7 +27,7 @@ OUTCOMES = ("kept", "filtered") + REJECT_REASONS
 
 # Whole-value integer text: optional sign, ASCII digits, nothing after (\z, not $, so a
 # trailing newline or carriage return does not pass).
-_INT_TEXT = r"^[+-]?[0-9]+\z"
+_INT_TEXT = r"^([+-]?[0-9]+)\z"
 # Leading date-time: 4-digit year, then 1-2 digit month, day, hour, minute, second, and no
 # digit right after it (trailing text such as a zone is ignored).
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?![0-9])"
@@ -35,8 +35,13 @@ _TIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(
 _TIME_FORMAT = "yyyy-M-d H:m:s"
 
 
-def _try_int(text: Column) -> Column:
-    return text.try_cast("int")
+def strict_int(text: Column) -> Column:
+    """INT value of plain integer text that fits, else null.
+
+    The guard is a regex extract rather than a conditional, so the expression has no
+    branches and shares its inputs with the rest of the parse.
+    """
+    return F.regexp_extract(text, _INT_TEXT, 1).try_cast("int")
 
 
 def split_fields(line: Column) -> Column:
@@ -64,11 +69,11 @@ def parse_line(line: Column) -> dict[str, Column]:
     target = F.get(tokens, 1)
     is_category = target.startswith("www")
     piece = F.get(F.split(F.rtrim(target, F.lit("/")), "/"), 1)
-    category = F.when(piece.rlike(_INT_TEXT), _try_int(piece))
+    category = strict_int(piece)
     category_id = F.when(is_category, category).otherwise(F.lit(0))
 
     ts = parse_log_time(time_text)
-    status_code = F.when(status_text.rlike(_INT_TEXT), _try_int(status_text))
+    status_code = strict_int(status_text)
 
     reason = (F.when(n_fields < 5, F.lit("too_few_fields"))
               .when(n_tokens < 2, F.lit("bad_request"))
@@ -108,8 +113,10 @@ def referrer_host(referrer: Column) -> Column:
     ``https://a.example/`` has no host and ``a.example/x/y`` gives ``x``. Case and port are
     kept; an empty host counts as none.
     """
-    pieces = F.split(F.rtrim(F.replace(referrer, F.lit("//"), F.lit("/")), F.lit("/")), "/")
-    host = F.when(F.size(pieces) > 2, F.get(pieces, 1))
+    path = F.rtrim(F.replace(referrer, F.lit("//"), F.lit("/")), F.lit("/"))
+    first = F.instr(path, "/")
+    rest = F.substring(path, first + 1, 1 << 30)
+    host = F.when((first > 0) & (F.instr(rest, "/") > 0), F.substring_index(rest, "/", 1))
     return F.when(host != "", host)
 
 
