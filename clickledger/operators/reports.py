@@ -49,6 +49,18 @@ def both_reports(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     return category.unionByName(referrer)
 
 
+def hourly_category_clicks(clicks: DataFrame) -> DataFrame:
+    """Clean clicks per (day, hour of the written time, category_id)."""
+    return (clicks.groupBy("day", F.hour("ts").alias("hour"), "category_id")
+            .agg(F.count(F.lit(1)).alias("click_count")))
+
+
+def daily_status_counts(clicks: DataFrame) -> DataFrame:
+    """Clean clicks per (day, category_id, status_code): error rates of content categories."""
+    return (clicks.groupBy("day", "category_id", "status_code")
+            .agg(F.count(F.lit(1)).alias("click_count")))
+
+
 def top_per_group(df: DataFrame, group: list[str], order: list, k: int,
                   rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k inside each group by ``order`` (ties broken by the order itself)."""

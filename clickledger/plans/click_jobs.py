@@ -54,6 +54,16 @@ def daily_referrer_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_referrer_clicks(_distinct(spark, data_dir, reports.REFERRER_KEY))
 
 
+def hourly_category_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean clicks per day, hour and content category: the flagship at finer grain."""
+    return reports.hourly_category_clicks(_clicks(spark, data_dir, ["day", "ts", "category_id"]))
+
+
+def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean clicks per day, category and HTTP status, to watch error rates per category."""
+    return reports.daily_status_counts(_clicks(spark, data_dir, ["day", "category_id", "status_code"]))
+
+
 def top_categories_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most clicked categories of each day."""
     return reports.top_categories_per_day(daily_category_clicks(spark, data_dir))
