@@ -78,14 +78,26 @@ def _write_batch(store_dir: str, preview_rows: int):
 
 def start_click_stats(records: DataFrame, store_dir: str, checkpoint_dir: str, *,
                       trigger: dict | None = None, preview: int = PREVIEW_ROWS,
-                      query_name: str | None = None) -> StreamingQuery:
+                      query_name: str | None = None,
+                      dedupe_horizon: str | None = None) -> StreamingQuery:
     """Start the stream over ``records`` (a streaming DataFrame of message records).
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a 2-second
     processing-time trigger. Restarting with the same ``checkpoint_dir`` and ``store_dir``
     resumes where the last committed batch ended.
+
+    By default every record id ever seen is kept in the de-duplication state, which is exact
+    whatever the delivery order. ``dedupe_horizon`` (such as ``"1 day"``) bounds that state
+    instead: ids are kept for that long past their arrival time, and Spark then drops, as
+    late, any record arriving more than the horizon behind the newest arrival. Use it only
+    where the topic's arrival times are known to stay within the horizon of each other.
     """
-    slim = slim_parsed(records).dropDuplicates(RECORD_ID)
+    slim = slim_parsed(records)
+    if dedupe_horizon:
+        slim = (slim.withWatermark("timestamp", dedupe_horizon)
+                .dropDuplicatesWithinWatermark(RECORD_ID))
+    else:
+        slim = slim.dropDuplicates(RECORD_ID)
     writer = (slim.writeStream.foreachBatch(_write_batch(store_dir, preview))
               .option("checkpointLocation", checkpoint_dir)
               .trigger(**(trigger or {"processingTime": "2 seconds"})))

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
+
 from clickledger import streaming
 from clickledger.operators import clean, reports
 from clickledger.session import checkpoint_root
@@ -30,19 +32,22 @@ def _records(spark, ids):
     return spark.createDataFrame(rows, RECORD_SCHEMA)
 
 
-def test_stream_restart_and_duplicates_match_batch(spark):
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_stream_restart_and_duplicates_match_batch(spark, horizon):
     base = os.path.join(checkpoint_root(spark), f"test-stream-{uuid.uuid4().hex}")
     source, store, ckpt = (os.path.join(base, n) for n in ("source", "store", "ckpt"))
     ids = [(p, o, p * 3 + o) for p in range(2) for o in range(7)]
     first, second = ids[:8], ids[8:] + ids[2:4]      # a replayed fetch repeats two records
     _records(spark, first).repartition(3).write.mode("append").parquet(source)
     q = streaming.start_click_stats(topic_stream(spark, path=source, max_files_per_trigger=1),
-                                    store, ckpt, trigger={"availableNow": True})
+                                    store, ckpt, trigger={"availableNow": True},
+                                    dedupe_horizon=horizon)
     q.awaitTermination()
     assert streaming.roll_up(spark, store) >= 0
     _records(spark, second).repartition(2).write.mode("append").parquet(source)
     q = streaming.start_click_stats(topic_stream(spark, path=source, max_files_per_trigger=1),
-                                    store, ckpt, trigger={"availableNow": True})
+                                    store, ckpt, trigger={"availableNow": True},
+                                    dedupe_horizon=horizon)
     q.awaitTermination()
 
     empty_cat = spark.createDataFrame([], "day string, category_id int, click_count bigint")
