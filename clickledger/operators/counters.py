@@ -67,6 +67,20 @@ def referrer_totals(seed: DataFrame, deltas: DataFrame) -> DataFrame:
     return counter_totals(seed, deltas, REFERRER_KEY)
 
 
+def store_totals(category_seed: DataFrame, referrer_seed: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Both counters as one table (report, day, host, category_id, click_count).
+
+    ``deltas`` holds both reports' counts (``report`` is 'category' or 'referrer'); each
+    counter is its seed plus its deltas, one row per key present in either.
+    """
+    category = category_totals(category_seed, deltas.where(F.col("report") == "category"))
+    referrer = referrer_totals(referrer_seed, deltas.where(F.col("report") == "referrer"))
+    return (category.select(F.lit("category").alias("report"), "day",
+                            F.lit(None).cast("string").alias("host"), "category_id", "click_count")
+            .unionByName(referrer.select(F.lit("referrer").alias("report"), "day", "host",
+                                         "category_id", "click_count")))
+
+
 def lookup_counts(requests: DataFrame, totals: DataFrame, key: list[str]) -> DataFrame:
     """Answer each request with the stored total of its key, 0 when the key is absent.
 

@@ -162,14 +162,8 @@ def click_store(spark: SparkSession, data_dir: str) -> DataFrame:
     The same totals the streaming job keeps: stored totals plus every distinct clean click.
     """
     deltas = reports.both_reports(_distinct(spark, data_dir, reports.REFERRER_KEY))
-    category = counters.category_totals(read_table(spark, data_dir, "category_totals"),
-                                        deltas.where(F.col("report") == "category"))
-    referrer = counters.referrer_totals(read_table(spark, data_dir, "referrer_totals"),
-                                        deltas.where(F.col("report") == "referrer"))
-    return (category.select(F.lit("category").alias("report"), "day",
-                            F.lit(None).cast("string").alias("host"), "category_id", "click_count")
-            .unionByName(referrer.select(F.lit("referrer").alias("report"), "day", "host",
-                                         "category_id", "click_count")))
+    return counters.store_totals(read_table(spark, data_dir, "category_totals"),
+                                 read_table(spark, data_dir, "referrer_totals"), deltas)
 
 
 def category_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,10 +181,4 @@ def roll_up(spark: SparkSession, store_dir: str) -> int:
 def click_store_totals(spark: SparkSession, store_dir: str, category_seed: DataFrame,
                        referrer_seed: DataFrame) -> DataFrame:
     """Both stored counters: seed totals plus the latest roll-up and later committed batches."""
-    deltas = _store_deltas(spark, store_dir)
-    category = counters.category_totals(category_seed, deltas.where(F.col("report") == "category"))
-    referrer = counters.referrer_totals(referrer_seed, deltas.where(F.col("report") == "referrer"))
-    return (category.select(F.lit("category").alias("report"), "day",
-                            F.lit(None).cast("string").alias("host"), "category_id", "click_count")
-            .unionByName(referrer.select(F.lit("referrer").alias("report"), "day", "host",
-                                         "category_id", "click_count")))
+    return counters.store_totals(category_seed, referrer_seed, _store_deltas(spark, store_dir))
