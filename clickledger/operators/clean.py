@@ -73,7 +73,15 @@ def clean_clicks(records: DataFrame, columns: list[str] | None = None,
     """
     columns = list(columns or CLEAN_COLUMNS) + list(keep or [])
     rows = distinct_records(parse_records(records, keep), columns)
-    return rows.where(is_kept()).select(*RECORD_ID, *columns)
+    return rows.where(is_kept()).select(*RECORD_ID, *[_never_null(c) for c in columns])
+
+
+def _never_null(name: str) -> Column:
+    """Text fields of a clean click always exist; saying so keeps Spark from inferring
+    not-null filters on them and pushing those into the parse, which would run it again."""
+    if name in ("ip", "day", "referrer"):
+        return F.coalesce(F.col(name), F.lit("")).alias(name)
+    return F.col(name)
 
 
 def rejects(records: DataFrame) -> DataFrame:

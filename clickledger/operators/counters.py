@@ -86,8 +86,15 @@ def lookup_counts(requests: DataFrame, totals: DataFrame, key: list[str]) -> Dat
 
     One output row per request, repeated requests included. Adaptive execution broadcasts the
     totals when they are small and falls back to a sort-merge join when they are not.
+
+    Stored keys are never null, and the totals say so with non-nullable key columns: a
+    nullable join key would make Spark infer not-null filters and push them down through
+    the aggregates into the log parsing, evaluating it a second time.
     """
-    joined = requests.join(totals.select(*key, "click_count"), key, "left")
+    types = dict(totals.dtypes)
+    filler = {k: F.lit("") if types[k] == "string" else F.lit(0).cast(types[k]) for k in key}
+    totals = totals.select(*[F.coalesce(F.col(k), filler[k]).alias(k) for k in key], "click_count")
+    joined = requests.join(totals, key, "left")
     return joined.select(*requests.columns,
                          F.coalesce(F.col("click_count"), F.lit(0).cast("long")).alias("click_count"))
 

@@ -34,3 +34,21 @@ def test_leaderboard_keeps_partial_top_k(spark, data_root):
 def test_lookup_filter_reaches_scan(spark, data_root):
     plan = _formatted(J.referrer_count_lookup(spark, os.path.join(data_root, "sf0.001")))
     assert re.search(r"PushedFilters: \[IsNotNull\(host\)", plan)
+
+
+CLICK_JOBS = ["click_log_clean", "click_log_rejects", "reject_reason_counts", "daily_category_clicks",
+              "daily_referrer_clicks", "top_categories_per_day", "top_referrers_per_day",
+              "top_clients_per_day", "daily_unique_visitors", "approx_daily_unique_visitors",
+              "approx_referrer_heavy_hitters", "late_click_counts", "recent_clicks_per_ip",
+              "log_file_reports", "category_counter_sink", "referrer_counter_sink",
+              "category_count_lookup", "referrer_count_lookup", "counter_key_export",
+              "hourly_category_clicks", "daily_status_counts"]
+
+
+def test_no_filter_reevaluates_the_parse(spark, data_root):
+    """Every filter sits above the parse; none is pushed into it (which would split lines again)."""
+    for name in CLICK_JOBS:
+        plan = _formatted(getattr(J, name)(spark, os.path.join(data_root, "sf0.001")))
+        pushed = [l for l in plan.splitlines()
+                  if l.lstrip().startswith("Condition") and ("split(" in l or "regexp" in l)]
+        assert not pushed, name
