@@ -12,8 +12,9 @@ Plan of one run::
            first 10 clean clicks           -> preview/batch_id=N  (and the log)
            marker                          -> _committed/batch_id=N
 
-Totals are the stored seed plus the deltas of committed batches, so a batch that is replayed
-after a crash overwrites its own output and a record fetched twice counts once. There is no
+Totals are the stored seed plus the newest rollup and the deltas of committed batches after
+it, so a batch that is replayed after a crash overwrites its own output and a record
+fetched twice counts once. There is no
 watermark: a late click adds to the day written in its line, however late it arrives. The
 de-duplication state holds one slim key per record; it lives in the checkpoint's state store
 (hash-partitioned over the shuffle partitions), not on the driver.

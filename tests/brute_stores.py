@@ -165,7 +165,7 @@ def values(ops, as_of_us):
             live[k] = ((cur[0] if cur else b"") + c["value"].encode(), cur[1] if cur else None)
         elif op == "setrange":
             p = c["value"].encode()
-            if p:
+            if p and amt >= 0:
                 old = cur[0] if cur else b""
                 old = old.ljust(amt, b"\x00")
                 live[k] = (old[:amt] + p + old[amt + len(p):], cur[1] if cur else None)

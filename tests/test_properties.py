@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from clickledger.operators.keyed import attrs, lists, sets
+from clickledger.operators.keyed import attrs, lists, sets, values
 from tests import brute_stores as B
 
 TS = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-SETTINGS = settings(max_examples=12, deadline=None,
+# More examples for a deeper search: PROPERTY_EXAMPLES=200 python -m pytest tests/test_properties.py
+SETTINGS = settings(max_examples=int(os.environ.get("PROPERTY_EXAMPLES", "12")), deadline=None, phases=[Phase.explicit, Phase.generate],
                     suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 
 keys = st.sampled_from(["k1", "k2", "k3"])
@@ -66,3 +68,44 @@ def test_lists_match_model(spark, cmds):
         got.setdefault(r.key, []).append(r.value)
     assert got == expected
     assert sorted(r.seq for r in lists.list_errors(replayed).collect()) == sorted(errors)
+
+
+value_cmd = st.tuples(
+    st.integers(0, 40),
+    st.sampled_from(["set", "setnx", "setex", "incrby", "decrby", "append", "setrange", "expire",
+                     "expireat", "persist", "del", "rename", "renamenx"]),
+    st.sampled_from(["a", "b", "c"]),
+    st.sampled_from(["1", "-3", "x", "09", "", None]),
+    st.sampled_from([0, 1, 5, 30, -2, None]),
+    st.sampled_from(["a", "b", "c", None]),
+)
+
+
+@SETTINGS
+@given(st.lists(value_cmd, min_size=1, max_size=30))
+def test_values_match_model(spark, cmds):
+    base = int(TS.timestamp())
+    rows, clock = [], 0
+    for i, (step, op, key, value, amount, target) in enumerate(cmds):
+        clock += step
+        if op == "expireat" and amount is not None:
+            amount = base + clock + amount * 3 - 20
+        if op not in ("rename", "renamenx"):
+            target = None
+        rows.append((i, TS + dt.timedelta(seconds=clock), op, key, value, amount, target))
+    ops = spark.createDataFrame(rows, "seq long, ts timestamp, op string, key string, value string, "
+                                      "amount long, target string")
+    as_of = TS + dt.timedelta(seconds=clock + 10)
+    model = [{"seq": i, "ts_us": round(t.timestamp() * 1e6), "op": op, "key": k, "value": v,
+              "amount": a, "target": tg} for i, t, op, k, v, a, tg in rows]
+    live, prev, totals, errors, expired = B.values(model, round(as_of.timestamp() * 1e6))
+    replayed = values.value_replay(ops, as_of)
+    micros = (lambda t: None if t is None else round(t.timestamp() * 1e6))
+    assert {r.key: (bytes(r.value), micros(r.expires_at))
+            for r in values.value_state(replayed).collect()} == live
+    assert {r.seq: (None if r.previous is None else bytes(r.previous))
+            for r in values.value_previous(replayed).collect()} == prev
+    assert {r.seq: r.value_after for r in values.value_running_total(replayed).collect()} == totals
+    assert sorted(r.seq for r in values.value_errors(replayed).collect()) == sorted(errors)
+    assert sorted((r.key, micros(r.expired_at)) for r in values.expirations(replayed).collect()) \
+        == sorted(expired)

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from clickledger.operators.keyed import attrs, cells, lists, scores, sets, values
