@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,8 +42,11 @@ class _ListFold:
     def __init__(self, entity: tuple):
         self.key = entity[0]
         self.items: deque = deque()
+        self.last = None
 
     def step(self, cmd: dict):
+        if self.last is None:
+            self.last = cmd["last_segment"]
         op, items = cmd["op"], self.items
         if any(cmd[arg] is None for arg in _NEEDS.get(op, ())):
             return ()
@@ -72,6 +75,8 @@ class _ListFold:
         return ()
 
     def finish(self):
+        if not self.last:
+            return ()
         return [{"kind": "state", "key": self.key, "pos": i, "value": v}
                 for i, v in enumerate(self.items)]
 
@@ -93,10 +98,27 @@ def _remove(items: deque, value, count: int) -> deque:
     return deque(kept)
 
 
+_FIRST = -(1 << 63)
+
+
 def list_replay(ops: DataFrame) -> DataFrame:
-    """Final elements (kind 'state') and failed lset commands (kind 'error') in one pass."""
+    """Final elements (kind 'state') and failed lset commands (kind 'error') in one pass.
+
+    An ``ltrim a b`` with ``0 <= b < a`` empties the list whatever its length, so the
+    commands after it do not depend on those before: each key's log is cut there and the
+    pieces fold independently (only the last piece reports the final elements). A hot list
+    that is emptied now and then is spread over many tasks.
+    """
     cmds = ops.select("seq", "op", "key", "value", "a", "b")
-    return replay(cmds, ["key"], _ListFold, _OUT)
+    empties = ((F.col("op") == "ltrim") & (F.col("a") >= 0) & (F.col("b") >= 0)
+               & (F.col("b") < F.col("a")))
+    history = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("key")
+    cmds = (cmds.withColumn("seg", F.coalesce(F.max(F.when(empties, F.col("seq"))).over(history),
+                                              F.lit(_FIRST)))
+            .withColumn("last_segment", F.col("seg") == F.coalesce(
+                F.max(F.when(empties, F.col("seq"))).over(whole), F.lit(_FIRST))))
+    return replay(cmds, ["key", "seg"], _ListFold, _OUT)
 
 
 def list_state(replayed: DataFrame) -> DataFrame:
