@@ -98,11 +98,12 @@ def parse_line(line: Column) -> dict[str, Column]:
 def parse_log_time(text: Column) -> Column:
     """Written local time of a log line as TIMESTAMP_NTZ, or null when it is not valid.
 
-    The session time zone only mediates the parse and the cast back, so the result is the
-    wall-clock time as written.
+    Validity is checked with an explicit zero offset, so no session time zone (and none of
+    its daylight-saving gaps) takes part; a valid prefix is then read as a wall-clock time.
     """
     prefix = F.regexp_extract(text, _TIME_TEXT, 0)
-    return F.try_to_timestamp(prefix, F.lit(_TIME_FORMAT)).cast("timestamp_ntz")
+    valid = F.try_to_timestamp(F.concat(prefix, F.lit(" +0000")), F.lit(_TIME_FORMAT + " Z")).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(prefix, F.lit(_TIME_FORMAT)))
 
 
 def referrer_host(referrer: Column) -> Column:

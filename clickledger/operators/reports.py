@@ -120,8 +120,13 @@ def referrer_heavy_hitters(clicks: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def late_click_counts(clicks: DataFrame) -> DataFrame:
-    """Clicks whose written day is before the UTC day the record arrived, per day pair."""
-    arrival = F.date_format(F.col("timestamp"), "yyyyMMdd")
+    """Clicks whose written day is before the UTC day the record arrived, per day pair.
+
+    The arrival day comes from the epoch time itself, so it is the UTC day whatever the
+    session time zone.
+    """
+    utc_date = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    arrival = F.date_format(utc_date, "yyyyMMdd")
     late = clicks.withColumn("arrival_day", arrival).where(F.col("day") < F.col("arrival_day"))
     return (late.groupBy("arrival_day", "day").agg(F.count(F.lit(1)).alias("click_count"))
             .withColumn("lag_days", F.datediff(F.to_date("arrival_day", "yyyyMMdd"),

@@ -99,3 +99,14 @@ def test_matches_model_on_odd_records(spark, odd_dir):
     rows = clean.distinct_records(clean.parse_records(read_records(spark, odd_dir)), [])
     got = {(r.topic, r.partition, r.offset): names[r.outcome_code] for r in rows.collect()}
     assert got == expected
+
+
+def test_written_time_ignores_the_session_zone(spark):
+    # A wall-clock time inside a daylight-saving gap of the session zone stays as written.
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got, rows = _outcomes(spark, [_line(1, "2026-03-08 02:30:00"), _line(1, "2017-02-30 01:00:00")])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [2, "bad_time"]
+    assert str(rows[0].ts) == "2026-03-08 02:30:00" and rows[0].day == "20260308"
