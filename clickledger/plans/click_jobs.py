@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators import clean, counters, reports
 from clickledger.session import fresh_dir
-from clickledger.sources.tables import read_table
+from clickledger.sources.tables import read_table, save_table
 from clickledger.sources.topic import publish_lines, read_records
 
 
@@ -29,14 +29,31 @@ def _clicks(spark: SparkSession, data_dir: str, columns: list[str],
     return clean.clean_clicks(_records(spark, data_dir), columns, keep)
 
 
+def clean_with_quarantine(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Typed clean clicks and the written quarantine table, from one parse of the topic.
+
+    The distinct parsed records are written once as a table under the shared checkpoint
+    folder (which also cuts the lineage); rejects are written from it to their own
+    quarantine table, and the clean clicks are read from it too.
+    """
+    columns = clean.CLEAN_COLUMNS + ["rejected_line", "reason"]
+    rows = save_table(clean.distinct_records(clean.parse_records(_records(spark, data_dir)), columns),
+                      "parsed-records")
+    quarantine = save_table(
+        rows.where(F.col("outcome_code") > clean.FILTERED)
+        .select(*clean.RECORD_ID, F.col("rejected_line").alias("line"), "reason"), "quarantine")
+    clicks = rows.where(clean.is_kept()).select(*clean.RECORD_ID, *clean.CLEAN_COLUMNS)
+    return clicks, quarantine
+
+
 def click_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed clean clicks, one per distinct record, rejects quarantined separately."""
-    return _clicks(spark, data_dir, clean.CLEAN_COLUMNS)
+    """Typed clean clicks, one per distinct record; rejects go to a quarantine table."""
+    return clean_with_quarantine(spark, data_dir)[0]
 
 
 def click_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: distinct records whose line fails a check, with the first reason."""
-    return clean.rejects(_records(spark, data_dir))
+    """Quarantine table: distinct records whose line fails a check, with the first reason."""
+    return clean_with_quarantine(spark, data_dir)[1]
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

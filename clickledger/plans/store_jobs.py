@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.keyed import attrs, cells, lists, scores, sets, values
-from clickledger.operators.keyed.common import matches_glob, save_table
-from clickledger.sources.tables import read_table
+from clickledger.operators.keyed.common import matches_glob
+from clickledger.sources.tables import read_table, save_table
 
 # End of the logged period: state is read as of this instant.
 PERIOD_END = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
