@@ -148,7 +148,18 @@ def list_range(lists: DataFrame, start: int, stop: int) -> DataFrame:
             .select("key", "pos", "value"))
 
 
-def list_sorted(lists: DataFrame) -> DataFrame:
-    """Each list's elements in byte order of value, duplicates kept, with sorted positions."""
-    return positions_within(lists.select("key", "value"), ["key"], [F.col("value")], "pos") \
-        .select("key", "pos", "value")
+def list_sorted(lists: DataFrame, alpha: bool = True, descending: bool = False,
+                offset: int = 0, count: int | None = None) -> DataFrame:
+    """Each list's elements sorted, duplicates kept, with their sorted positions.
+
+    ``alpha`` sorts by the bytes of the text; otherwise by numeric value (elements that are
+    not numbers sort last). ``descending`` flips the order; ``offset`` and ``count`` keep a
+    page of the sorted list (positions stay those of the whole sorted list).
+    """
+    sort_key = F.col("value") if alpha else F.col("value").try_cast("double")
+    order = [sort_key.desc_nulls_last() if descending else sort_key.asc_nulls_last(), F.col("value")]
+    ranked = positions_within(lists.select("key", "value"), ["key"], order, "pos")
+    if offset or count is not None:
+        last = None if count is None else offset + count - 1
+        ranked = ranked.where((F.col("pos") >= offset) & (F.lit(True) if last is None else F.col("pos") <= last))
+    return ranked.select("key", "pos", "value")

@@ -69,6 +69,46 @@ def score_top(scores: DataFrame, k: int) -> DataFrame:
     return top.select("key", "pos", "member", "score")
 
 
+def _in_range(pos, n, start: int, stop: int):
+    """``pos`` lies in the inclusive index range start..stop (negative counts from the end)."""
+    lo = F.lit(start) + (F.col(n) if start < 0 else F.lit(0))
+    hi = F.lit(stop) + (F.col(n) if stop < 0 else F.lit(0))
+    return F.col(pos).between(lo, hi)
+
+
+def _ranked(scores: DataFrame, reverse: bool) -> DataFrame:
+    """Every member with its 0-based position in board order (or the reverse) and board size."""
+    order = ([F.desc("score"), F.desc("member")] if reverse else [F.col("score"), F.col("member")])
+    sizes = scores.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    return positions_within(scores, ["key"], order, "pos").join(sizes, "key")
+
+
+def score_rank_range(scores: DataFrame, start: int, stop: int, reverse: bool = False) -> DataFrame:
+    """Members at positions start..stop of every board (negative indexes count from the end).
+
+    ``reverse`` reads the board from the top. For a small fixed head (start and stop not
+    negative) this keeps a partial top-k per task; otherwise positions come from a
+    range-partitioned sort, so a huge board is still ranked by many tasks.
+    """
+    order = [F.desc("score"), F.desc("member")] if reverse else [F.col("score"), F.col("member")]
+    if 0 <= start and 0 <= stop:
+        picked = top_k_within(scores, ["key"], order, stop + 1).where(F.col("pos") >= start)
+        return picked.select("key", "pos", "member", "score")
+    ranked = _ranked(scores, reverse)
+    return ranked.where(_in_range("pos", "_n", start, stop)).select("key", "pos", "member", "score")
+
+
+def score_remove_rank_range(scores: DataFrame, start: int, stop: int) -> DataFrame:
+    """Boards without the members at ranks start..stop (board order; negative from the end)."""
+    doomed = score_rank_range(scores, start, stop).select(*PAIR)
+    return scores.join(doomed, PAIR, "left_anti")
+
+
+def score_remove_score_range(scores: DataFrame, lo: float, hi: float) -> DataFrame:
+    """Boards without the members scoring between ``lo`` and ``hi`` inclusive."""
+    return scores.where(~F.col("score").between(lo, hi))
+
+
 def score_value_range(scores: DataFrame, lo: float, hi: float) -> DataFrame:
     """Members with ``lo <= score <= hi`` in board order, with their position among them."""
     inside = scores.where(F.col("score").between(lo, hi))
@@ -78,5 +118,4 @@ def score_value_range(scores: DataFrame, lo: float, hi: float) -> DataFrame:
 
 def score_trim_lowest(scores: DataFrame, n: int) -> DataFrame:
     """Boards without their ``n`` lowest members (ranks 0..n-1)."""
-    lowest = top_k_within(scores, ["key"], [F.col("score"), F.col("member")], n)
-    return scores.join(lowest.select(*PAIR), PAIR, "left_anti")
+    return score_remove_rank_range(scores, 0, n - 1)

@@ -208,3 +208,37 @@ def test_attr_increments_overflow_and_integer_text(spark):
     assert got == expected
     assert sorted(r.seq for r in attrs.attr_errors(replayed).collect()) == sorted(errors)
     assert got[("user:1", "a")] == str((1 << 63) - 1 - 10)
+
+
+def test_general_rank_ranges_and_trims(spark):
+    ops = _score_ops(spark, [("zadd", "k", "a", 1.0), ("zadd", "k", "b", 2.0), ("zadd", "k", "c", 2.0),
+                             ("zadd", "k", "d", 3.0)])
+    state = scores.score_state(ops)
+
+    def members(df):
+        return [r.member for r in df.orderBy("pos").collect()]
+    assert members(scores.score_rank_range(state, 0, 1, reverse=True)) == ["d", "c"]
+    assert members(scores.score_rank_range(state, -2, -1)) == ["c", "d"]
+    assert members(scores.score_rank_range(state, -1, -1, reverse=True)) == ["a"]
+    assert members(scores.score_rank_range(state, 3, 1)) == []
+    assert {r.member for r in scores.score_remove_rank_range(state, 0, 1).collect()} == {"c", "d"}
+    assert {r.member for r in scores.score_remove_score_range(state, 2.0, 2.0).collect()} == {"a", "d"}
+
+
+def test_value_byte_ranges(spark):
+    state = spark.createDataFrame([("p", bytearray(b"123456789"))], "key string, value binary")
+    for (a, b), want in {(0, 3): b"1234", (-2, -1): b"89", (5, 2): b"", (-99, 1): b"12",
+                         (7, 99): b"89"}.items():
+        assert bytes(values.value_byte_range(state, a, b).first().bytes) == want
+
+
+def test_list_sort_options(spark):
+    rows = [("k", i, v) for i, v in enumerate(["10", "9", "x", "2"])]
+    lst = spark.createDataFrame(rows, "key string, pos long, value string")
+
+    def values_of(df):
+        return [r.value for r in df.orderBy("pos").collect()]
+    assert values_of(lists.list_sorted(lst)) == ["10", "2", "9", "x"]
+    assert values_of(lists.list_sorted(lst, alpha=False)) == ["2", "9", "10", "x"]
+    assert values_of(lists.list_sorted(lst, alpha=False, descending=True)) == ["10", "9", "2", "x"]
+    assert values_of(lists.list_sorted(lst, alpha=False, offset=1, count=2)) == ["9", "10"]
