@@ -106,17 +106,28 @@ def approx_daily_unique_visitors(clicks: DataFrame, rsd: float = 0.02) -> DataFr
         F.approx_count_distinct("ip", rsd).cast("long").alias("visitors"))
 
 
-def referrer_heavy_hitters(clicks: DataFrame, share: float = 0.01) -> DataFrame:
-    """Referring hosts holding at least ``share`` of all referred clicks.
-
-    Counts per host are combined map-side, so the shuffle carries one row per distinct host
-    and task; the total is a scalar subquery over those same per-host counts. The counts
-    returned are exact, which is within any error bound an estimate would be held to.
+def referrer_heavy_hitters(clicks: DataFrame, share: float = 0.01,
+                           max_tracked: int = 10_000) -> DataFrame:
+    """Referring hosts holding at least ``share`` of all referred clicks, with estimated counts.
+
+    One pass with Spark's frequent-items sketch (``approx_top_k``): each task keeps a sketch
+    of at most ``max_tracked`` items, the sketches merge, and a count is off by at most
+    about ``4 / max_tracked`` of all clicks (0.04% at the default). Hosts are reported
+    when their estimate reaches ``share`` minus that error, so every host with the full
+    share is listed and none with much less. ``N`` (clicks with a host) is counted exactly
+    in the same pass. Rows without a host are counted by the sketch as a null item and
+    dropped after it.
     """
-    per_host = clicks.groupBy("host").agg(F.count("host").alias("click_count"))
-    total = per_host.agg(F.sum("click_count")).scalar()
-    return (per_host.where((F.col("click_count") > 0) & (F.col("click_count") >= total * F.lit(share)))
-            .select("host", "click_count"))
+    error = 4.0 / max_tracked
+    slots = int(1 / max(share - error, 1e-9)) + 2
+    sketch = clicks.agg(
+        F.expr(f"approx_top_k(host, {slots}, {max_tracked})").alias("top"),
+        F.count("host").alias("n"))
+    items = sketch.select(F.inline("top"), "n")
+    return (items.where(F.col("item").isNotNull()
+                        & (F.col("count") >= (F.lit(share) - F.lit(error)) * F.col("n"))
+                        & (F.col("count") > 0))
+            .select(F.col("item").alias("host"), F.col("count").cast("long").alias("click_count")))
 
 
 def late_click_counts(clicks: DataFrame) -> DataFrame:
