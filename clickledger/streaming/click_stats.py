@@ -53,7 +53,7 @@ def slim_parsed(records: DataFrame) -> DataFrame:
     return parse_records(records, ["timestamp"]).select(*RECORD_ID, "timestamp", *SLIM_COLUMNS)
 
 
-def _write_batch(store_dir: str, preview_rows: int):
+def _write_batch(store_dir: str, preview_rows: int, echo: bool):
     paths = _paths(store_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -68,8 +68,14 @@ def _write_batch(store_dir: str, preview_rows: int):
             preview = (clicks.orderBy(*RECORD_ID).limit(preview_rows)
                        .select(*RECORD_ID, "ip", "ts", "day", "category_id", "host", "status_code"))
             counters.save_deltas(preview, paths["preview"], batch_id)
-            for row in spark.read.parquet(paths["preview"]).where(F.col("batch_id") == batch_id).collect():
+            shown = (spark.read.parquet(paths["preview"]).where(F.col("batch_id") == batch_id)
+                     .orderBy(*RECORD_ID).collect())
+            if echo:
+                print(f"-------- batch {batch_id}: first {len(shown)} clean clicks --------")
+            for row in shown:
                 log.info("batch %d click %s", batch_id, row.asDict())
+                if echo:
+                    print(row.asDict())
             counters.mark_committed(spark, paths["_committed"], batch_id)
         finally:
             batch.unpersist()
@@ -80,12 +86,13 @@ def _write_batch(store_dir: str, preview_rows: int):
 def start_click_stats(records: DataFrame, store_dir: str, checkpoint_dir: str, *,
                       trigger: dict | None = None, preview: int = PREVIEW_ROWS,
                       query_name: str | None = None,
-                      dedupe_horizon: str | None = None) -> StreamingQuery:
+                      dedupe_horizon: str | None = None, echo: bool = True) -> StreamingQuery:
     """Start the stream over ``records`` (a streaming DataFrame of message records).
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a 2-second
     processing-time trigger. Restarting with the same ``checkpoint_dir`` and ``store_dir``
-    resumes where the last committed batch ended.
+    resumes where the last committed batch ended. With ``echo`` the first clean clicks of
+    each batch are also printed, like a console sink, for whoever watches the stream.
 
     By default every record id ever seen is kept in the de-duplication state, which is exact
     whatever the delivery order. ``dedupe_horizon`` (such as ``"1 day"``) bounds that state
@@ -99,7 +106,7 @@ def start_click_stats(records: DataFrame, store_dir: str, checkpoint_dir: str, *
                 .dropDuplicatesWithinWatermark(RECORD_ID))
     else:
         slim = slim.dropDuplicates(RECORD_ID)
-    writer = (slim.writeStream.foreachBatch(_write_batch(store_dir, preview))
+    writer = (slim.writeStream.foreachBatch(_write_batch(store_dir, preview, echo))
               .option("checkpointLocation", checkpoint_dir)
               .trigger(**(trigger or {"processingTime": "2 seconds"})))
     if query_name:
