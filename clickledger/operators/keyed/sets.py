@@ -41,8 +41,13 @@ def _resolve_arrivals(events: DataFrame, max_rounds: int = 100_000) -> DataFrame
     """(key, member, seq, present) for every arrival event."""
     spark = events.sparkSession
     checkpoint_root(spark)
+    # Only pairs a move touches (as source or target) need their event order.
+    moved = events.where(F.col("kind") == _ARRIVE)
+    pairs = (moved.select("key", "member")
+             .unionByName(moved.select(F.col("src").alias("key"), "member")).distinct())
     w = Window.partitionBy(*PAIR).orderBy("seq")
-    ev = events.withColumn("prev_seq", F.lag("seq").over(w)).checkpoint(eager=True)
+    ev = (events.join(pairs, PAIR, "left_semi")
+          .withColumn("prev_seq", F.lag("seq").over(w)).checkpoint(eager=True))
     arrivals = ev.where(F.col("kind") == _ARRIVE).select(
         "key", "member", "seq", "src", F.col("prev_seq").alias("d2_seq"))
     leaving = ev.where(F.col("kind") == _REMOVE).select(
