@@ -39,6 +39,12 @@ def _events(ops: DataFrame) -> DataFrame:
 
 def _resolve_arrivals(events: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """(key, member, seq, present) for every arrival event."""
+    nodes, known = _resolve(events, max_rounds)
+    return known.join(nodes.select("key", "member", "seq"), ["key", "member", "seq"], "left_semi")
+
+
+def _resolve(events: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+    """The move nodes (arrival, source and target predecessors) and every needed value."""
     spark = events.sparkSession
     checkpoint_root(spark)
     # Only pairs a move touches (as source or target) need their event order.
@@ -84,7 +90,7 @@ def _resolve_arrivals(events: DataFrame, max_rounds: int = 100_000) -> DataFrame
             break
     else:
         raise RuntimeError("set moves did not resolve")
-    return known.join(nodes.select("key", "member", "seq"), ["key", "member", "seq"], "left_semi")
+    return nodes, known
 
 
 def set_state(ops: DataFrame) -> DataFrame:
@@ -98,6 +104,19 @@ def set_state(ops: DataFrame) -> DataFrame:
             .select(*PAIR))
 
 
+def move_audit(ops: DataFrame) -> DataFrame:
+    """Every smove with ``moved``: the source held the member then and the target differs."""
+    moves = ops.where(F.col("op") == "smove").select("seq", "key", "member", "target")
+    nodes, known = _resolve(_events(ops), 100_000)
+    held = nodes.join(
+        known.select(F.col("key").alias("src"), "member", F.col("seq").alias("d1_seq"), "present"),
+        ["src", "member", "d1_seq"], "left")
+    held = held.select("seq", F.coalesce(F.col("present"), F.lit(False)).alias("held"))
+    return (moves.join(held, "seq", "left")
+            .select("seq", "key", "member", "target",
+                    F.coalesce(F.col("held"), F.lit(False)).alias("moved")))
+
+
 def named_keys(ops: DataFrame) -> DataFrame:
     """Every key or non-null target the commands mention."""
     return (ops.select("key").unionByName(ops.where(F.col("target").isNotNull())

@@ -112,6 +112,11 @@ def set_difference_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.select(F.concat(F.lit("only:"), "key").alias("key"), "member")
 
 
+def set_move_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smove of the log with whether it moved the member."""
+    return sets.move_audit(_set_ops(spark, data_dir))
+
+
 def set_sample_pop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one member of every set; the sets without it are written as a table."""
     drawn = save_table(sets.sample_pop(_members(spark, data_dir)), "set-sample-pop")

@@ -242,3 +242,22 @@ def test_list_sort_options(spark):
     assert values_of(lists.list_sorted(lst, alpha=False)) == ["2", "9", "10", "x"]
     assert values_of(lists.list_sorted(lst, alpha=False, descending=True)) == ["10", "9", "2", "x"]
     assert values_of(lists.list_sorted(lst, alpha=False, offset=1, count=2)) == ["9", "10"]
+
+
+def test_set_move_audit_model(spark, odd_dir):
+    ops = sorted(_load(odd_dir, "set_ops"), key=lambda r: r["seq"])
+    state, expected = {}, {}
+    for c in ops:
+        k, m = c["key"], c["member"]
+        if c["op"] == "sadd":
+            state.setdefault(k, set()).add(m)
+        elif c["op"] == "srem":
+            state.get(k, set()).discard(m)
+        elif c["op"] == "smove":
+            moved = m in state.get(k, set()) and c["target"] not in (k, None)
+            expected[c["seq"]] = moved
+            if moved:
+                state[k].discard(m)
+                state.setdefault(c["target"], set()).add(m)
+    got = {r.seq: r.moved for r in S.set_move_audit(spark, odd_dir).collect()}
+    assert got == expected
