@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -89,8 +88,8 @@ def fit(samples: list[np.ndarray], grades: np.ndarray, levels: int) -> GradeMode
     return GradeModel(weights, thresholds)
 
 
-def rated_features(docs: DataFrame, ratings: DataFrame, most: int = FIT_ROWS) -> pd.DataFrame:
-    """Features and ``grade`` of at most ``most`` rated documents, chosen by a hash of their id."""
+def rated_features(docs: DataFrame, ratings: DataFrame, most: int = FIT_ROWS) -> list[tuple[int, np.ndarray]]:
+    """Grade and features of at most ``most`` rated documents, chosen by a hash of their id."""
     sample = (ratings.where("doc_id is not null and grade is not null").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id", "grade"))
 
@@ -101,9 +100,10 @@ def rated_features(docs: DataFrame, ratings: DataFrame, most: int = FIT_ROWS) ->
                 [batch.column(0), pa.array(slots, pa.list_(pa.int32()))], ["grade", "slots"])
 
     # The sample has a fixed bound, so its ids may go to every executor.
-    return (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select(F.col("grade").cast("int"), "text")
-            .mapInArrow(extract, "grade int, slots array<int>").toPandas())
+    rated = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+             .select(F.col("grade").cast("int"), "text")
+             .mapInArrow(extract, "grade int, slots array<int>").toArrow())
+    return [(grade, slots.values.to_numpy()) for grade, slots in zip(rated["grade"].to_pylist(), rated["slots"])]
 
 
 def train_grades(docs: DataFrame, ratings: DataFrame, levels: int = 3, most: int = FIT_ROWS) -> GradeModel:
@@ -111,11 +111,9 @@ def train_grades(docs: DataFrame, ratings: DataFrame, levels: int = 3, most: int
 
     Documents without a rating are left out, as are ratings that are null or without a document.
     """
-    rated = rated_features(docs, ratings, most)
     # The order in which rows arrive varies; the fit should not.
-    rated = rated.assign(order=[xxhash.xxh3_64_intdigest(s.tobytes()) for s in rated["slots"]])
-    rated = rated.sort_values(["order", "grade"])
-    return fit(list(rated["slots"]), rated["grade"].to_numpy(), levels)
+    rated = sorted(rated_features(docs, ratings, most), key=lambda x: (x[0], xxhash.xxh3_64_intdigest(x[1].tobytes())))
+    return fit([slots for _, slots in rated], np.array([grade for grade, _ in rated], np.int64), levels)
 
 
 def grader(model: GradeModel) -> Callable[[Column], Column]:
