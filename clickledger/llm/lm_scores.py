@@ -27,7 +27,7 @@ from clickledger.sources.tables import save_table
 
 BACKOFF = 0.4
 # Words of a block (a longer text is a block of its own) and, about, of a partition of the counts.
-BLOCK_WORDS, PARTITION_WORDS = 500_000, 1_000_000
+BLOCK_WORDS, PARTITION_WORDS = 700_000, 1_000_000
 # The count that a word gets which no other document has.
 UNSEEN = 0.5
 
@@ -35,11 +35,13 @@ BLOCKS = "block long, n_words long, doc_ids array<long>, ends array<long>, vocab
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Compress numbers byte by byte: first all lowest bytes, then the next ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +128,7 @@ def _ask(parts: int):
                 spans = list(zip(cuts[:-1], cuts[1:]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part[cuts[:-1]]), pa.array([row["block"]] * len(spans), pa.int64()),
-                     pa.array([block.keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                     pa.array([_pack(np.diff(block.keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
                      pa.array([_pack(block.counts[a:b].astype(np.uint32)) for a, b in spans], pa.binary())],
                     ["part", "block", "keys", "counts"])
     return ask
@@ -134,7 +136,7 @@ def _ask(parts: int):
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     """The corpus count of every n-gram that a block asked for, in the order asked."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+    keys = [_unpack(k, np.uint64).cumsum(dtype=np.uint64) for k in rows["keys"]]
     counts = np.concatenate([_unpack(c, np.uint32) for c in rows["counts"]])
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(which, counts).astype(np.int64)[which]
