@@ -155,7 +155,9 @@ def near_text_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = save_table(
         members.join(blocks, "component")
         .withColumn("block", F.expr("cast(pmod(xxhash64(set_id), blocks) as int)")), "families")
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(members, "rep")
+    # The ids alone are often few enough to send to every executor, where they thin out the texts.
+    ids = save_table(members.select("rep"), "family_ids")
+    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(ids, "rep", "left_semi").join(members, "rep")
     links = (texts.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .groupBy("component", F.least("block", "other").alias("first"),
                       F.greatest("block", "other").alias("second"))
