@@ -5,8 +5,8 @@ Running sums of the fingerprint votes make each stretch cost the same, whatever
 index over blocks of the items' fingerprints returns every item within a Hamming radius. The
 weighted-shingle similarity of stretch and item then decides exactly.
 
-Stretches that share too few shingles with all items together are skipped first. They can't reach
-the similarity, so this loses nothing.
+Stretches that share too few shingles with all items of their length together are skipped first.
+They can't reach the similarity, so this loses nothing.
 """
 
 from __future__ import annotations
@@ -46,6 +46,11 @@ def fingerprints(votes: np.ndarray) -> np.ndarray:
     return ((votes > 0).astype(np.uint64) << _SHIFTS).sum(axis=1, dtype=np.uint64)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted, non-empty array."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two lists of shingles, each weighted by how often it occurs."""
     values, which = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -65,7 +70,9 @@ class ItemIndex:
         self.shingles = [found for _, found in listed]
         self.prints = np.array([fingerprints(running_votes(s)[-1:])[0] for s in self.shingles], np.uint64)
         self.known = np.unique(np.concatenate([*self.shingles, np.empty(0, np.uint64)]))
-        self.lengths = sorted({len(s) for s in self.shingles})
+        # The shingles of all items of each length, shortest first.
+        self.by_length = {length: np.unique(np.concatenate([s for s in self.shingles if len(s) == length]))
+                          for length in sorted({len(s) for s in self.shingles})}
         self.blocks: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(BLOCKS)]
         for item, parts in enumerate(self.prints.view(np.uint8).reshape(-1, BLOCKS)):
             for block, part in zip(self.blocks, parts):
@@ -85,16 +92,18 @@ class ItemIndex:
         best: dict[int, tuple[float, int, int]] = {}
         if not len(found) or not len(self.known):
             return best
-        at = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
-        hits = np.concatenate([[0], (self.known[at] == found).cumsum()])
-        if not hits[-1]:
-            return best
-        votes = running_votes(found)
-        for length in self.lengths:
-            size = min(length, len(found))
-            starts = np.flatnonzero(hits[size:] - hits[:-size] >= self.least * length - 1e-9)
+        hits = np.flatnonzero(_among(found, self.known))
+        votes = None
+        for length, known in self.by_length.items():
+            if len(hits) < self.least * length - 1e-9:
+                break
+            shared = np.zeros(len(found) + 1, np.int64)
+            shared[hits + 1] = _among(found[hits], known)
+            shared, size = shared.cumsum(), min(length, len(found))
+            starts = np.flatnonzero(shared[size:] - shared[:-size] >= self.least * length - 1e-9)
             if not len(starts):
                 continue
+            votes = running_votes(found) if votes is None else votes
             for start, fingerprint in zip(starts.tolist(), fingerprints(votes[starts + size] - votes[starts])):
                 for item in self.near(fingerprint).tolist():
                     if len(self.shingles[item]) != length:
