@@ -116,11 +116,7 @@ def referrer_host(referrer: Column) -> Column:
     """
     path = F.rtrim(F.replace(referrer, F.lit("//"), F.lit("/")), F.lit("/"))
     first = F.instr(path, "/")
-    rest = F.substring(path, first + 1, 1 << 30)
+    rest = F.substr(path, first + 1)
     host = F.when((first > 0) & (F.instr(rest, "/") > 0), F.substring_index(rest, "/", 1))
     return F.when(host != "", host)
 
-
-def counter_row_key(*parts: Column) -> Column:
-    """Underscore-joined row key as the counter store composes it (no padding)."""
-    return F.concat_ws("_", *[p.cast("string") for p in parts])

@@ -8,6 +8,8 @@ Totals are ``seed + sum(deltas)``; the sum is partially aggregated map-side.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -21,10 +23,12 @@ REFERRER_COUNTER = "categary_search_cout"
 def save_deltas(deltas: DataFrame, table_path: str, batch_id: int | None = None) -> None:
     """Persist per-batch deltas; each ``batch_id`` present replaces its earlier write.
 
-    ``deltas`` carries a ``batch_id`` column, or one batch's rows and ``batch_id``.
+    ``deltas`` carries a ``batch_id`` column, or one batch's rows and ``batch_id``. A batch given by
+    its id is replaced even if it has no rows now.
     """
     if batch_id is not None:
-        deltas = deltas.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        deltas.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+        return
     (deltas.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id")

@@ -164,14 +164,31 @@ def store_sets(members: DataFrame, dest_keys: DataFrame, new_members: DataFrame)
     return kept.unionByName(new_members.select(*PAIR).distinct())
 
 
-def sample_pop(members: DataFrame, seed: int = 0) -> DataFrame:
+def set_intersect_all(members: DataFrame, keys: DataFrame) -> DataFrame:
+    """Members of every set named in ``keys``; none if one of them doesn't exist.
+
+    Each member is counted over the named sets, so any number of sets takes one shuffle.
+    """
+    keys = keys.select("key").distinct()
+    held = members.join(keys, "key", "left_semi").groupBy("member").agg(F.count(F.lit(1)).alias("sets"))
+    return held.join(keys.agg(F.count(F.lit(1)).alias("sets")), "sets").select("member")
+
+
+def set_only_in_one(members: DataFrame, group: Column) -> DataFrame:
+    """For every set, its members in no other set of the same ``group``; a null group takes no part."""
+    rows = members.select(*PAIR, group.alias("group")).where(F.col("group").isNotNull())
+    return (rows.groupBy("group", "member").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("sets"))
+            .where(F.col("sets") == 1).select(*PAIR))
+
+
+def sample_pop(members: DataFrame, seed: int) -> DataFrame:
     """Flags one pseudo-randomly drawn member of every set (``popped``).
 
     The draw is the member with the smallest seeded 64-bit hash, found by an aggregate that
     combines map-side, so a huge set is not gathered into one task; any member can be drawn
     and a given seed always draws the same one (task retries agree).
     """
-    h = F.xxhash64(F.lit(seed), F.col("member"))
+    h = F.xxhash64(F.lit(seed), F.col("key"), F.col("member"))
     drawn = (members.groupBy("key").agg(F.min_by("member", F.struct(h, F.col("member"))).alias("drawn")))
     return (members.join(drawn, "key")
             .select(*PAIR, (F.col("member") == F.col("drawn")).alias("popped")))

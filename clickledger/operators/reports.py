@@ -150,3 +150,13 @@ def recent_clicks_per_ip(clicks: DataFrame, k: int = 5) -> DataFrame:
     ranked = top_per_group(clicks, ["ip"], order, k, rank_col="rn")
     return ranked.select("ip", (F.col("rn") - 1).cast("int").alias("pos"), "partition",
                          "offset", "category_id", "day")
+
+
+def visitor_return_days(clicks: DataFrame) -> DataFrame:
+    """Distinct addresses by the day of their first clean click and each day on which they click."""
+    days = clicks.select("ip", "day").distinct()
+    first = F.min("day").over(Window.partitionBy("ip"))
+    lag = F.date_diff(F.to_date("day", "yyyyMMdd"), F.to_date("first_day", "yyyyMMdd"))
+    return (days.withColumn("first_day", first).groupBy("first_day", "day")
+            .agg(F.count(F.lit(1)).alias("visitors"))
+            .select("first_day", "day", lag.alias("lag_days"), "visitors"))

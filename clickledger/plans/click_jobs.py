@@ -6,13 +6,13 @@ file), ``category_totals`` and ``referrer_totals`` (stored counters) and ``count
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.operators import clean, counters, reports
+from clickledger.operators import clean, counters, offsets, reports
 from clickledger.session import fresh_dir
-from clickledger.sources.tables import read_table, save_table
-from clickledger.sources.topic import publish_lines, read_records
+from clickledger.sources.tables import read_table, save_table, table_path
+from clickledger.sources.topic import publish_lines, read_records, read_text_lines
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,16 @@ def click_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine table: distinct records whose line fails a check, with the first reason."""
-    return clean_with_quarantine(spark, data_dir)[1]
+    return save_table(clean.rejects(_records(spark, data_dir)), "quarantine")
+
+
+def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken offset ranges held per topic partition, with repeated records and gaps."""
+    before = F.lag("last_offset").over(Window.partitionBy(*offsets.PARTITION).orderBy("first_offset"))
+    return offsets.offset_ranges(_records(spark, data_dir)).select(
+        *offsets.PARTITION, "first_offset", "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1).alias("records"), "copies",
+        (F.col("first_offset") - before - 1).alias("missing_before"))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,16 +131,34 @@ def recent_clicks_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
         _clicks(spark, data_dir, ["ip", "category_id", "day"], ["timestamp"]))
 
 
-def log_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_file_reports(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Both daily reports over a plain log file; every line counts, repeats included.
 
+    ``log_path`` names a text file or a folder of them; without it the table ``log_lines`` is read.
     Rejected lines are quarantined to a folder under the shared checkpoint folder.
     """
-    rows = clean.parse_lines(read_table(spark, data_dir, "log_lines"))
+    rows = clean.parse_lines(read_text_lines(spark, log_path or table_path(data_dir, "log_lines")))
     clean.line_rejects(rows).write.mode("overwrite").parquet(fresh_dir(spark, "log-file-rejects"))
     return reports.both_reports(rows)
 
 
+def log_file_backfill(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Both stored counters after the log file was loaded twice; the second load replaces the first.
+
+    The file is one batch of the counters, under an id of its own.
+    """
+    store = fresh_dir(spark, "backfill")
+    for _ in range(2):
+        counters.save_deltas(log_file_reports(spark, data_dir, log_path), store, batch_id=0)
+    return counters.store_totals(read_table(spark, data_dir, "category_totals"),
+                                 read_table(spark, data_dir, "referrer_totals"), spark.read.parquet(store))
+
+
+def visitor_return_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the client addresses first seen on a day, how many click on each later day."""
+    return reports.visitor_return_days(_clicks(spark, data_dir, ["ip", "day"]))
+
+
 def log_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line of the log file as a keyless message; returns the messages written.
 

@@ -10,6 +10,7 @@ a new state write it as a table under the shared checkpoint folder and return th
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from clickledger.sources.tables import read_table, save_table
 
 # End of the logged period: state is read as of this instant.
 PERIOD_END = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+PERIOD_DAYS = [(PERIOD_END - dt.timedelta(days=i)).strftime("%Y%m%d") for i in range(14, 0, -1)]
+# Retention keeps what belongs to the last seven days of the period.
+RETAINED_FROM = PERIOD_END - dt.timedelta(days=7)
 ALL_VISITORS = "uv:all"
 
 
@@ -92,24 +96,46 @@ def set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def set_union_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's union of category visitor sets as the day's visitor set."""
     members = _members(spark, data_dir)
-    days = [(dt.date(2026, 3, 1) + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range(14)]
-    dests = spark.createDataFrame([(f"uv:{d}",) for d in days], "key string")
+    dests = spark.createDataFrame([(f"uv:{d}",) for d in PERIOD_DAYS], "key string")
     day_of = F.regexp_extract("key", r"^uv:([0-9]{8}):", 1)
-    unions = (members.where(day_of.isin(days))
+    unions = (members.where(day_of.isin(PERIOD_DAYS))
               .select(F.concat(F.lit("uv:"), day_of).alias("key"), "member"))
     return save_table(sets.store_sets(members, dests, unions), "set-union-store")
 
 
+def _store_derived(members: DataFrame, derived: DataFrame, prefix: str) -> DataFrame:
+    """Store ``derived`` sets under ``prefix`` plus their source's key; returns the stored sets.
+
+    Every set but the all-visitors set has such a destination, and its earlier contents go.
+    """
+    named = F.concat(F.lit(prefix), "key").alias("key")
+    dests = members.where(F.col("key") != ALL_VISITORS).select(named).distinct()
+    stored = save_table(sets.store_sets(members, dests, derived.select(named, "member")), "set-store")
+    return stored.join(dests, "key", "left_semi").select(*sets.PAIR)
+
+
 def set_intersect_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each visitor set's overlap with all visitors under ``both:<key>``."""
-    inter = sets.set_intersect_with(_members(spark, data_dir), ALL_VISITORS)
-    return inter.select(F.concat(F.lit("both:"), "key").alias("key"), "member")
+    members = save_table(_members(spark, data_dir), "set-members")
+    return _store_derived(members, sets.set_intersect_with(members, ALL_VISITORS), "both:")
 
 
 def set_difference_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each visitor set's members missing from all visitors under ``only:<key>``."""
-    diff = sets.set_difference_with(_members(spark, data_dir), ALL_VISITORS)
-    return diff.select(F.concat(F.lit("only:"), "key").alias("key"), "member")
+    members = save_table(_members(spark, data_dir), "set-members")
+    return _store_derived(members, sets.set_difference_with(members, ALL_VISITORS), "only:")
+
+
+def everyday_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors who came on every day of the period, whatever the category."""
+    days = spark.createDataFrame([(f"uv:{d}",) for d in PERIOD_DAYS], "key string")
+    return sets.set_intersect_all(set_union_store(spark, data_dir), days)
+
+
+def single_category_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each daily category visitor set, the members in no other category's set of that day."""
+    day = F.regexp_extract("key", r"(?s)^uv:([0-9]{8}):.+$", 1)
+    return sets.set_only_in_one(_members(spark, data_dir), F.when(day != "", day))
 
 
 def set_move_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +145,7 @@ def set_move_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_sample_pop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one member of every set; the sets without it are written as a table."""
-    drawn = save_table(sets.sample_pop(_members(spark, data_dir)), "set-sample-pop")
+    drawn = save_table(sets.sample_pop(_members(spark, data_dir), secrets.randbits(63)), "set-sample-pop")
     save_table(drawn.where(~F.col("popped")).select(*sets.PAIR), "set-after-pop")
     return drawn
 
@@ -169,6 +195,18 @@ def score_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(scores.score_trim_lowest(_scores(spark, data_dir), 2), "score-trim")
 
 
+def score_trim_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boards without the members scoring between 10 and 20, written as a table."""
+    return save_table(scores.score_remove_score_range(_scores(spark, data_dir), 10.0, 20.0), "score-trim-by-score")
+
+
+def board_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boards without the daily category boards older than seven days, written as a table."""
+    day = F.regexp_extract("key", r"^top:cat:([0-9]{8}):", 1)
+    kept = (day == "") | (day >= RETAINED_FROM.strftime("%Y%m%d"))
+    return save_table(_scores(spark, data_dir).where(kept), "board-retention")
+
+
 # ---- entity attributes ---------------------------------------------------------------
 
 def _attr_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +217,14 @@ def attr_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current attribute table; failed increments are written to a report table."""
     replayed = save_table(_attr_replay(spark, data_dir), "attr-replay")
     save_table(attrs.attr_errors(replayed), "attr-failed-increments")
-    return attrs.attr_state(replayed)
+    return save_table(attrs.attr_state(replayed), "attr-state")
+
+
+def entity_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributes of the entities that had a command in the last seven days, written as a table."""
+    ops = read_table(spark, data_dir, "attr_ops")
+    active = ops.where(F.col("ts") >= F.lit(RETAINED_FROM)).select("key").distinct()
+    return save_table(attrs.attr_state(attrs.attr_replay(ops)).join(active, "key", "left_semi"), "entity-retention")
 
 
 def attr_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

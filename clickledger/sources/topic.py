@@ -50,11 +50,15 @@ def record_values(records: DataFrame) -> Column:
 
 
 def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """A plain log file, one row per line in a ``value`` column (Parquet or text)."""
+    """A plain log file, one row per line in a ``value`` column (Parquet or text).
+
+    Only line feeds end a line of a text file; carriage returns stay in it.
+    """
     if path.endswith(".parquet"):
         return (spark.readStream.schema("value string").parquet(path) if streaming
                 else spark.read.parquet(path).select("value"))
-    return spark.readStream.text(path) if streaming else spark.read.text(path)
+    reader = spark.readStream if streaming else spark.read
+    return reader.option("lineSep", "\n").text(path)
 
 
 def publish_lines(lines: DataFrame, *, topic: str = LOG_TOPIC,

@@ -4,20 +4,20 @@ Plan of one run::
 
     records (Kafka or record files)
       -> parse each line (column expressions, narrow)
-      -> slim rows: record id, arrival time, outcome fields, the line only when rejected
-      -> dropDuplicates(topic, partition, offset)     # stateful, checkpointed, no watermark
+      -> slim rows: record id, outcome fields, the line only when rejected
       -> foreachBatch:
+           drop records inside the offset ranges of earlier batches, and copies in this one
            both daily reports of the batch -> deltas/batch_id=N   (replaces itself)
            rejected lines                  -> rejects/batch_id=N
            first 10 clean clicks           -> preview/batch_id=N  (and the log)
+           offset ranges read so far       -> seen/batch_id=N
            marker                          -> _committed/batch_id=N
 
 Totals are the stored seed plus the newest rollup and the deltas of committed batches after
 it, so a batch that is replayed after a crash overwrites its own output and a record
-fetched twice counts once. There is no
-watermark: a late click adds to the day written in its line, however late it arrives. The
-de-duplication state holds one slim key per record; it lives in the checkpoint's state store
-(hash-partitioned over the shuffle partitions), not on the driver.
+fetched twice counts once. There is no watermark: a late click adds to the day written in
+its line, however late it arrives. What has been read is kept as offset ranges per topic
+partition, which join up as gaps close, so it doesn't grow with the number of records.
 """
 
 from __future__ import annotations
@@ -31,51 +31,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators import counters, reports
-from clickledger.operators.clean import FILTERED, RECORD_ID, is_kept, parse_records
+from clickledger.operators.clean import FILTERED, RECORD_ID, distinct_records, is_kept, parse_records
+from clickledger.operators.offsets import merge_ranges, offset_ranges, without_ranges
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
 DELTA_SCHEMA = "report string, day string, host string, category_id int, click_count bigint"
+SEEN_SCHEMA = "topic string, partition int, first_offset bigint, last_offset bigint, copies bigint"
 
 
 def _paths(store_dir: str) -> dict[str, str]:
     return {name: os.path.join(store_dir, name)
-            for name in ("deltas", "rejects", "preview", "_committed", "snapshots", "_snapshots")}
+            for name in ("deltas", "rejects", "preview", "seen", "_committed", "snapshots", "_snapshots")}
 
 
-SLIM_COLUMNS = ["outcome_code", "reason", "rejected_line", "ip", "ts", "day", "category_id",
-                "status_code", "host"]
+SLIM_COLUMNS = ["reason", "rejected_line", "ip", "ts", "day", "category_id", "status_code", "host"]
 
 
 def slim_parsed(records: DataFrame) -> DataFrame:
     """Parsed records reduced to what the counters, rejects and preview need."""
-    return parse_records(records, ["timestamp"]).select(*RECORD_ID, "timestamp", *SLIM_COLUMNS)
+    return parse_records(records).select(*RECORD_ID, "outcome_code", *SLIM_COLUMNS)
 
 
 def _write_batch(store_dir: str, preview_rows: int, echo: bool):
     paths = _paths(store_dir)
 
+    def seen_before(spark: SparkSession, batch_id: int) -> DataFrame:
+        """The offset ranges of all earlier batches, as the batch before this one left them."""
+        reader = spark.read.schema(SEEN_SCHEMA)
+        return (reader.parquet(os.path.join(paths["seen"], f"batch_id={batch_id - 1}")) if batch_id
+                else spark.createDataFrame([], SEEN_SCHEMA))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        seen = seen_before(spark, batch_id)
+        offsets_read = offset_ranges(batch.select(*RECORD_ID))
+        batch = without_ranges(distinct_records(batch, SLIM_COLUMNS), seen).persist()
         try:
-            clicks = batch.where(is_kept())
             counters.save_deltas(reports.both_reports(batch), paths["deltas"], batch_id)
             counters.save_deltas(batch.where(F.col("outcome_code") > FILTERED)
                                  .select(*RECORD_ID, F.col("rejected_line").alias("line"), "reason"),
                                  paths["rejects"], batch_id)
-            preview = (clicks.orderBy(*RECORD_ID).limit(preview_rows)
+            preview = (batch.where(is_kept()).orderBy(*RECORD_ID).limit(preview_rows)
                        .select(*RECORD_ID, "ip", "ts", "day", "category_id", "host", "status_code"))
-            counters.save_deltas(preview, paths["preview"], batch_id)
-            shown = (spark.read.parquet(paths["preview"]).where(F.col("batch_id") == batch_id)
-                     .orderBy(*RECORD_ID).collect())
+            shown = preview.collect()
+            counters.save_deltas(spark.createDataFrame(shown, preview.schema).coalesce(1), paths["preview"], batch_id)
             if echo:
                 print(f"-------- batch {batch_id}: first {len(shown)} clean clicks --------")
             for row in shown:
                 log.info("batch %d click %s", batch_id, row.asDict())
                 if echo:
                     print(row.asDict())
+            counters.save_deltas(merge_ranges(seen.unionByName(offsets_read)).coalesce(1), paths["seen"], batch_id)
             counters.mark_committed(spark, paths["_committed"], batch_id)
         finally:
             batch.unpersist()
@@ -85,28 +93,15 @@ def _write_batch(store_dir: str, preview_rows: int, echo: bool):
 
 def start_click_stats(records: DataFrame, store_dir: str, checkpoint_dir: str, *,
                       trigger: dict | None = None, preview: int = PREVIEW_ROWS,
-                      query_name: str | None = None,
-                      dedupe_horizon: str | None = None, echo: bool = True) -> StreamingQuery:
+                      query_name: str | None = None, echo: bool = True) -> StreamingQuery:
     """Start the stream over ``records`` (a streaming DataFrame of message records).
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a 2-second
     processing-time trigger. Restarting with the same ``checkpoint_dir`` and ``store_dir``
     resumes where the last committed batch ended. With ``echo`` the first clean clicks of
     each batch are also printed, like a console sink, for whoever watches the stream.
-
-    By default every record id ever seen is kept in the de-duplication state, which is exact
-    whatever the delivery order. ``dedupe_horizon`` (such as ``"1 day"``) bounds that state
-    instead: ids are kept for that long past their arrival time, and Spark then drops, as
-    late, any record arriving more than the horizon behind the newest arrival. Use it only
-    where the topic's arrival times are known to stay within the horizon of each other.
     """
-    slim = slim_parsed(records)
-    if dedupe_horizon:
-        slim = (slim.withWatermark("timestamp", dedupe_horizon)
-                .dropDuplicatesWithinWatermark(RECORD_ID))
-    else:
-        slim = slim.dropDuplicates(RECORD_ID)
-    writer = (slim.writeStream.foreachBatch(_write_batch(store_dir, preview, echo))
+    writer = (slim_parsed(records).writeStream.foreachBatch(_write_batch(store_dir, preview, echo))
               .option("checkpointLocation", checkpoint_dir)
               .trigger(**(trigger or {"processingTime": "2 seconds"})))
     if query_name:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickledger.operators import counters
 from clickledger.session import checkpoint_root
 
-SEED = [("20171122", 1, 300), ("20171122", 9, 60), ("20171122", 10, 160)]
+SEED = [("20260304", 1, 300), ("20260304", 9, 60), ("20260304", 10, 160)]
 SCHEMA = "day string, category_id int, click_count bigint"
 
 
@@ -29,9 +29,17 @@ def test_new_batch_adds_and_replay_replaces(spark):
     seed = spark.createDataFrame(SEED, SCHEMA)
     counters.save_deltas(seed, path, batch_id=0)
     counters.save_deltas(seed, path, batch_id=1)
-    assert _totals(spark, path)[("20171122", 1)] == 600
+    assert _totals(spark, path)[("20260304", 1)] == 600
     counters.save_deltas(seed, path, batch_id=1)
-    assert _totals(spark, path) == {("20171122", 1): 600, ("20171122", 9): 120, ("20171122", 10): 320}
+    assert _totals(spark, path) == {("20260304", 1): 600, ("20260304", 9): 120, ("20260304", 10): 320}
+
+
+def test_empty_save_replaces_the_batch(spark):
+    path = _table(spark)
+    seed = spark.createDataFrame(SEED, SCHEMA)
+    counters.save_deltas(seed, path, batch_id=3)
+    counters.save_deltas(seed.limit(0), path, batch_id=3)
+    assert _totals(spark, path) == {}
 
 
 def test_many_batches_in_one_write(spark):
@@ -40,12 +48,12 @@ def test_many_batches_in_one_write(spark):
     deltas = spark.createDataFrame(rows, "batch_id long, " + SCHEMA)
     counters.save_deltas(deltas, path)
     counters.save_deltas(deltas.where(F.col("batch_id") == 2), path)
-    assert _totals(spark, path)[("20171122", 9)] == 180
+    assert _totals(spark, path)[("20260304", 9)] == 180
 
 
 def test_lookup_gives_zero_for_absent_keys(spark):
     totals = spark.createDataFrame(SEED, SCHEMA)
-    wanted = spark.createDataFrame([(1, "20171122", 1), (2, "20171122", 1), (3, "20171122", 0),
+    wanted = spark.createDataFrame([(1, "20260304", 1), (2, "20260304", 1), (3, "20260304", 0),
                                     (4, "20991231", 9)], "lookup_id long, day string, category_id int")
     got = {r.lookup_id: r.click_count
            for r in counters.lookup_counts(wanted, totals, ["day", "category_id"]).collect()}

@@ -32,22 +32,19 @@ def _records(spark, ids):
     return spark.createDataFrame(rows, RECORD_SCHEMA)
 
 
-@pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_stream_restart_and_duplicates_match_batch(spark, horizon):
+def test_stream_restart_and_duplicates_match_batch(spark):
     base = os.path.join(checkpoint_root(spark), f"test-stream-{uuid.uuid4().hex}")
     source, store, ckpt = (os.path.join(base, n) for n in ("source", "store", "ckpt"))
     ids = [(p, o, p * 3 + o) for p in range(2) for o in range(7)]
     first, second = ids[:8], ids[8:] + ids[2:4]      # a replayed fetch repeats two records
     _records(spark, first).repartition(3).write.mode("append").parquet(source)
     q = streaming.start_click_stats(topic_stream(spark, path=source, max_files_per_trigger=1),
-                                    store, ckpt, trigger={"availableNow": True},
-                                    dedupe_horizon=horizon)
+                                    store, ckpt, trigger={"availableNow": True})
     q.awaitTermination()
     assert streaming.roll_up(spark, store) >= 0
     _records(spark, second).repartition(2).write.mode("append").parquet(source)
     q = streaming.start_click_stats(topic_stream(spark, path=source, max_files_per_trigger=1),
-                                    store, ckpt, trigger={"availableNow": True},
-                                    dedupe_horizon=horizon)
+                                    store, ckpt, trigger={"availableNow": True})
     q.awaitTermination()
 
     empty_cat = spark.createDataFrame([], "day string, category_id int, click_count bigint")
@@ -71,3 +68,17 @@ def test_stream_restart_and_duplicates_match_batch(spark, horizon):
     assert batches >= 4
     previews = streaming.preview_rows(spark, store).groupBy("batch_id").count().collect()
     assert all(r["count"] <= 10 for r in previews)
+
+
+@pytest.mark.parametrize("line", [3, 6])
+def test_stream_starts_without_clean_clicks(spark, line):
+    """A first batch of only a site asset (3) or only a reject (6) commits, and a restart goes on."""
+    base = os.path.join(checkpoint_root(spark), f"test-stream-{uuid.uuid4().hex}")
+    source, store, ckpt = (os.path.join(base, n) for n in ("source", "store", "ckpt"))
+    for ids in ([(0, 5, line)], [(0, 5, line), (0, 6, 0), (0, 4, 1)], [(0, 4, 1), (0, 6, 0)]):
+        _records(spark, ids).coalesce(1).write.mode("append").parquet(source)
+        streaming.start_click_stats(topic_stream(spark, path=source), store, ckpt,
+                                    trigger={"availableNow": True}).awaitTermination()
+    counted = streaming.microbatch_deltas(spark, store).where("report = 'category'").collect()
+    assert {(r.batch_id, r.day, r.click_count) for r in counted} == {(1, "20260301", 1), (1, "20260227", 1)}
+    assert streaming.preview_rows(spark, store).count() == 2
