@@ -209,34 +209,34 @@ def board_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- entity attributes ---------------------------------------------------------------
 
-def _attr_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attrs.attr_replay(read_table(spark, data_dir, "attr_ops"))
+def _attr_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "attr_ops")
 
 
 def attr_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current attribute table; failed increments are written to a report table."""
-    replayed = save_table(_attr_replay(spark, data_dir), "attr-replay")
-    save_table(attrs.attr_errors(replayed), "attr-failed-increments")
-    return save_table(attrs.attr_state(replayed), "attr-state")
+    ops = _attr_ops(spark, data_dir)
+    save_table(attrs.attr_errors(ops), "attr-failed-increments")
+    return save_table(attrs.attr_state(ops), "attr-state")
 
 
 def entity_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributes of the entities that had a command in the last seven days, written as a table."""
     ops = read_table(spark, data_dir, "attr_ops")
     active = ops.where(F.col("ts") >= F.lit(RETAINED_FROM)).select("key").distinct()
-    return save_table(attrs.attr_state(attrs.attr_replay(ops)).join(active, "key", "left_semi"), "entity-retention")
+    return save_table(attrs.attr_state(ops).join(active, "key", "left_semi"), "entity-retention")
 
 
 def attr_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value and presence of every (key, field) the log mentions."""
     ops = read_table(spark, data_dir, "attr_ops")
-    return attrs.attr_lookup(attrs.attr_state(attrs.attr_replay(ops)),
+    return attrs.attr_lookup(attrs.attr_state(ops),
                              ops.select(*attrs.FIELD).distinct())
 
 
 def attr_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's attribute map, field names and size."""
-    return attrs.attr_collect(attrs.attr_state(_attr_replay(spark, data_dir)))
+    return attrs.attr_collect(attrs.attr_state(_attr_ops(spark, data_dir)))
 
 
 # ---- ordered lists -------------------------------------------------------------------
@@ -334,7 +334,7 @@ def store_command_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commands of the value, attribute and list logs that failed and changed nothing."""
     parts = [
         ("value", values.value_errors(_value_replay(spark, data_dir))),
-        ("attr", attrs.attr_errors(_attr_replay(spark, data_dir))),
+        ("attr", attrs.attr_errors(_attr_ops(spark, data_dir))),
         ("list", lists.list_errors(lists.list_replay(read_table(spark, data_dir, "list_ops")))),
     ]
     out = None

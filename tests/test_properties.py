@@ -50,9 +50,8 @@ def test_attrs_match_model(spark, cmds):
     ops = spark.createDataFrame(rows, "seq long, ts timestamp, op string, key string, field string, value string")
     expected, errors = B.attrs([{"seq": i, "op": op, "key": k, "field": f, "value": v}
                                 for i, _, op, k, f, v in rows])
-    replayed = attrs.attr_replay(ops)
-    assert {(r.key, r.field): r.value for r in attrs.attr_state(replayed).collect()} == expected
-    assert sorted(r.seq for r in attrs.attr_errors(replayed).collect()) == sorted(errors)
+    assert {(r.key, r.field): r.value for r in attrs.attr_state(ops).collect()} == expected
+    assert sorted(r.seq for r in attrs.attr_errors(ops).collect()) == sorted(errors)
 
 
 @SETTINGS

@@ -203,10 +203,9 @@ def test_attr_increments_overflow_and_integer_text(spark):
     ops = spark.createDataFrame(data, "seq long, ts timestamp, op string, key string, field string, value string")
     expected, errors = B.attrs([{"seq": i, "op": op, "key": k, "field": f, "value": v}
                                 for i, _, op, k, f, v in data])
-    replayed = attrs.attr_replay(ops)
-    got = {(r.key, r.field): r.value for r in attrs.attr_state(replayed).collect()}
+    got = {(r.key, r.field): r.value for r in attrs.attr_state(ops).collect()}
     assert got == expected
-    assert sorted(r.seq for r in attrs.attr_errors(replayed).collect()) == sorted(errors)
+    assert sorted(r.seq for r in attrs.attr_errors(ops).collect()) == sorted(errors)
     assert got[("user:1", "a")] == str((1 << 63) - 1 - 10)
 
 
