@@ -102,6 +102,8 @@ def test_values_match_model(spark, cmds):
     micros = (lambda t: None if t is None else round(t.timestamp() * 1e6))
     assert {r.key: (bytes(r.value), micros(r.expires_at))
             for r in values.value_state(replayed).collect()} == live
+    assert {r.key: bytes(r.value) for r in values.live_values(ops, as_of).collect()} == {
+        k: v[0] if isinstance(v, tuple) else v for k, v in live.items()}
     assert {r.seq: (None if r.previous is None else bytes(r.previous))
             for r in values.value_previous(replayed).collect()} == prev
     assert {r.seq: r.value_after for r in values.value_running_total(replayed).collect()} == totals

@@ -260,3 +260,15 @@ def test_set_move_audit_model(spark, odd_dir):
                 state.setdefault(c["target"], set()).add(m)
     got = {r.seq: r.moved for r in S.set_move_audit(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_counter_limits(spark):
+    """Only the sum must fit 64 bits, also when the amount's negation doesn't."""
+    ops = spark.createDataFrame([(1, "incrby", "a", -1), (2, "decrby", "a", -2**63), (3, "incrby", "a", 1),
+                                 (4, "incrby", "b", 2**63 - 1), (5, "incrby", "b", 1)],
+                                "seq long, op string, key string, amount long").selectExpr(
+        "*", "timestamp '2026-03-01' ts", "cast(null as string) value", "cast(null as string) target")
+    as_of = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+    totals = values.value_running_total(values.value_replay(ops, as_of)).collect()
+    assert {r.seq: r.value_after for r in totals} == {1: -1, 2: 2**63 - 1, 3: None, 4: 2**63 - 1, 5: None}
+    assert {r.key: int(r.value) for r in values.live_values(ops, as_of).collect()} == {"a": 2**63 - 1, "b": 2**63 - 1}
