@@ -35,14 +35,6 @@ def save_deltas(deltas: DataFrame, table_path: str, batch_id: int | None = None)
      .parquet(table_path))
 
 
-def mark_committed(spark: SparkSession, marker_path: str, batch_id: int) -> None:
-    """Record that every table of a batch is written; readers only use marked batches."""
-    (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
-                           F.current_timestamp().alias("committed_at"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(marker_path))
-
-
 def read_deltas(spark: SparkSession, table_path: str, schema: str,
                 marker_path: str | None = None) -> DataFrame:
     """All saved deltas (only committed batches when a marker folder is given)."""

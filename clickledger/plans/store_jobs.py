@@ -42,7 +42,10 @@ def cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
                                             [("info1", "name"), ("info1", "city"),
                                              ("info2", "age"), ("stats", "visits")])],
         "row_key string, family string, qualifier string")
-    return cells.cell_lookup(cells.cell_state(read_table(spark, data_dir, "cell_ops")), wanted)
+    # Only commands on the requested rows and families matter.
+    ops = read_table(spark, data_dir, "cell_ops").join(
+        wanted.select("row_key", "family").distinct(), ["row_key", "family"], "left_semi")
+    return cells.cell_lookup(cells.cell_state(ops), wanted)
 
 
 def cell_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:

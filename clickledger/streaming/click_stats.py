@@ -10,8 +10,7 @@ Plan of one run::
            both daily reports of the batch -> deltas/batch_id=N   (replaces itself)
            rejected lines                  -> rejects/batch_id=N
            first 10 clean clicks           -> preview/batch_id=N  (and the log)
-           offset ranges read so far       -> seen/batch_id=N
-           marker                          -> _committed/batch_id=N
+           offset ranges read so far       -> seen/batch_id=N      (marks the batch committed)
 
 Totals are the stored seed plus the newest rollup and the deltas of committed batches after
 it, so a batch that is replayed after a crash overwrites its own output and a record
@@ -24,6 +23,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ SEEN_SCHEMA = "topic string, partition int, first_offset bigint, last_offset big
 
 def _paths(store_dir: str) -> dict[str, str]:
     return {name: os.path.join(store_dir, name)
-            for name in ("deltas", "rejects", "preview", "seen", "_committed", "snapshots", "_snapshots")}
+            for name in ("deltas", "rejects", "preview", "seen", "snapshots", "_snapshots")}
 
 
 SLIM_COLUMNS = ["reason", "rejected_line", "ip", "ts", "day", "category_id", "status_code", "host"]
@@ -69,22 +69,24 @@ def _write_batch(store_dir: str, preview_rows: int, echo: bool):
         offsets_read = offset_ranges(batch.select(*RECORD_ID))
         batch = without_ranges(distinct_records(batch, SLIM_COLUMNS), seen).persist()
         try:
-            counters.save_deltas(reports.both_reports(batch), paths["deltas"], batch_id)
-            counters.save_deltas(batch.where(F.col("outcome_code") > FILTERED)
-                                 .select(*RECORD_ID, F.col("rejected_line").alias("line"), "reason"),
-                                 paths["rejects"], batch_id)
+            rejected = (batch.where(F.col("outcome_code") > FILTERED)
+                        .select(*RECORD_ID, F.col("rejected_line").alias("line"), "reason"))
             preview = (batch.where(is_kept()).orderBy(*RECORD_ID).limit(preview_rows)
                        .select(*RECORD_ID, "ip", "ts", "day", "category_id", "host", "status_code"))
-            shown = preview.collect()
-            counters.save_deltas(spark.createDataFrame(shown, preview.schema).coalesce(1), paths["preview"], batch_id)
+            # Small tables take longer to commit than to write, so they are written side by side.
+            tables = {"deltas": reports.both_reports(batch), "rejects": rejected, "preview": preview}
+            with ThreadPoolExecutor(len(tables) + 1) as pool:
+                first = pool.submit(preview.collect)
+                list(pool.map(lambda name: counters.save_deltas(tables[name], paths[name], batch_id), tables))
+                shown = first.result()
             if echo:
                 print(f"-------- batch {batch_id}: first {len(shown)} clean clicks --------")
             for row in shown:
                 log.info("batch %d click %s", batch_id, row.asDict())
                 if echo:
                     print(row.asDict())
+            # Written last, in one file: readers only use batches that have it.
             counters.save_deltas(merge_ranges(seen.unionByName(offsets_read)).coalesce(1), paths["seen"], batch_id)
-            counters.mark_committed(spark, paths["_committed"], batch_id)
         finally:
             batch.unpersist()
 
@@ -112,7 +114,7 @@ def start_click_stats(records: DataFrame, store_dir: str, checkpoint_dir: str, *
 def microbatch_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per-batch click counts of committed batches, each batch counted alone."""
     paths = _paths(store_dir)
-    return counters.read_deltas(spark, paths["deltas"], DELTA_SCHEMA, paths["_committed"])
+    return counters.read_deltas(spark, paths["deltas"], DELTA_SCHEMA, paths["seen"])
 
 
 def preview_rows(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -121,14 +123,14 @@ def preview_rows(spark: SparkSession, store_dir: str) -> DataFrame:
     return counters.read_deltas(
         spark, paths["preview"],
         "topic string, partition int, offset bigint, ip string, ts timestamp_ntz, day string, "
-        "category_id int, host string, status_code int", paths["_committed"])
+        "category_id int, host string, status_code int", paths["seen"])
 
 
 def rejected_lines(spark: SparkSession, store_dir: str) -> DataFrame:
     paths = _paths(store_dir)
     return counters.read_deltas(spark, paths["rejects"],
                                 "topic string, partition int, offset bigint, line string, reason string",
-                                paths["_committed"])
+                                paths["seen"])
 
 
 def _latest_snapshot(spark: SparkSession, store_dir: str) -> tuple[DataFrame | None, int]:
@@ -162,7 +164,7 @@ def roll_up(spark: SparkSession, store_dir: str) -> int:
     is writing: only batches committed before it starts are folded in.
     """
     paths = _paths(store_dir)
-    committed = spark.read.parquet(paths["_committed"]).agg(F.max("batch_id")).first()[0]
+    committed = spark.read.parquet(paths["seen"]).agg(F.max("batch_id")).first()[0]
     _, upto = _latest_snapshot(spark, store_dir)
     if committed is None or committed <= upto:
         return upto
