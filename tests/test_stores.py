@@ -67,7 +67,7 @@ def test_set_algebra(spark):
     inter = {(r.key, r.member) for r in sets.set_intersect_with(state, "B").collect()}
     diff = {(r.key, r.member) for r in sets.set_difference_with(state, "B").collect()}
     assert union == set("abcd") and inter == {("A", "b"), ("A", "c")} and diff == {("A", "a")}
-    popped = sets.sample_pop(state).groupBy("key").agg(F.count_if("popped").alias("n")).collect()
+    popped = sets.sample_pop(state, 7).groupBy("key").agg(F.count_if("popped").alias("n")).collect()
     assert {r.n for r in popped} == {1}
 
 
