@@ -7,6 +7,7 @@ settings meant for production.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,13 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with personal data and secrets replaced; SURROGATE_KEY holds the secret key."""
-    return surrogates.replace_entities(read_table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", ""))
+    """Documents with personal data and secrets replaced.
+
+    The environment variable SURROGATE_KEY holds the secret key, which makes runs agree. Without it every
+    run draws a key of its own.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex()
+    return surrogates.replace_entities(read_table(spark, data_dir, "documents"), key)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
