@@ -14,7 +14,7 @@ from clickledger.sources.topic import read_records
 from tests import brute
 
 # Made-up access-log lines for the test: a base line and deliberately broken variants.
-BASE = ["192.0.2.1", "2017-11-22 01:20:20", "GET www/2 HTTP/1.0", "https://a.example/s?q=x", "200"]
+BASE = ["192.0.2.1", "2026-03-04 01:20:20", "GET www/2 HTTP/1.0", "https://a.example/s?q=x", "200"]
 
 # (field index, replacement, expected category / reject reason / "filtered")
 CASES = [
@@ -25,10 +25,10 @@ CASES = [
     (2, "GET  www/2", "filtered"), (2, "GET", "bad_request"), (2, "GET ", "bad_request"),
     (2, "GET www/ HTTP/1.0", "bad_category"), (2, "GET www/2?x=1 HTTP/1.0", "bad_category"),
     (2, "GET www/2147483648 HTTP/1.0", "bad_category"),
-    (1, "2017-11-22 23:59:59", 2), (1, "2017-1-2 1:2:3", 2),
-    (1, "2017-11-22 23:20:20 -0800", 2), (1, "2017-11-22", "bad_time"),
-    (1, "2017-02-30 01:20:20", "bad_time"), (1, "2017-11-22T01:20:20", "bad_time"),
-    (1, "2017-11-22 01:20:60", "bad_time"), (1, "-", "bad_time"),
+    (1, "2026-03-04 23:59:59", 2), (1, "2026-1-2 1:2:3", 2),
+    (1, "2026-03-04 23:20:20 -0800", 2), (1, "2026-03-04", "bad_time"),
+    (1, "2026-02-30 01:20:20", "bad_time"), (1, "2026-03-04T01:20:20", "bad_time"),
+    (1, "2026-03-04 01:20:60", "bad_time"), (1, "-", "bad_time"),
     (4, "404", 2), (4, "+200", 2), (4, " 200", "bad_status"), (4, "OK", "bad_status"),
     (4, "200\r", "bad_status"), (4, "-", "bad_status"), (4, "", "too_few_fields"),
 ]
@@ -68,8 +68,8 @@ def test_field_cases(spark):
 
 
 def test_day_and_types(spark):
-    _, rows = _outcomes(spark, [_line(1, "2017-1-2 1:2:3"), "\t".join(BASE) + "\tMozilla/5.0"])
-    assert rows[0].day == "20170102" and rows[1].day == "20171122"
+    _, rows = _outcomes(spark, [_line(1, "2026-1-2 1:2:3"), "\t".join(BASE) + "\tMozilla/5.0"])
+    assert rows[0].day == "20260102" and rows[1].day == "20260304"
     assert rows[1].status_code == 200 and rows[1].ip == "192.0.2.1"
 
 
@@ -105,7 +105,7 @@ def test_written_time_ignores_the_session_zone(spark):
     # A wall-clock time inside a daylight-saving gap of the session zone stays as written.
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        got, rows = _outcomes(spark, [_line(1, "2026-03-08 02:30:00"), _line(1, "2017-02-30 01:00:00")])
+        got, rows = _outcomes(spark, [_line(1, "2026-03-08 02:30:00"), _line(1, "2026-02-30 01:00:00")])
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [2, "bad_time"]

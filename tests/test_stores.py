@@ -97,7 +97,7 @@ def _value_ops(spark, rows):
 
 def test_values_patch_counters_and_ttl(spark):
     ops = _value_ops(spark, [
-        (0, "set", "p", "123456789", None, None), (1, "setrange", "p", "0000", 4, None),
+        (0, "set", "p", "abcdefg", None, None), (1, "setrange", "p", "XY", 2, None),
         (2, "set", "q", "ab", None, None), (3, "setrange", "q", "X", 4, None),
         (4, "incrby", "n", None, 5, None), (5, "decrby", "n", None, 7, None),
         (6, "incrby", "n", None, 1, None), (7, "set", "k1", "v", None, None),
@@ -107,7 +107,7 @@ def test_values_patch_counters_and_ttl(spark):
     as_of = TS + dt.timedelta(seconds=100)
     replayed = values.value_replay(ops, as_of)
     state = {r.key: bytes(r.value) for r in values.value_state(replayed).collect()}
-    assert state["p"] == b"123400009" and state["q"].hex() == "6162000058" and state["n"] == b"-1"
+    assert state["p"] == b"abXYefg" and state["q"].hex() == "6162000058" and state["n"] == b"-1"
     totals = [r.value_after for r in values.value_running_total(replayed).orderBy("seq").collect()]
     assert totals == [5, -2, -1]
     keys = spark.createDataFrame([("k1",), ("k2",), ("k3",)], "key string")
