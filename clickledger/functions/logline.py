@@ -120,3 +120,24 @@ def referrer_host(referrer: Column) -> Column:
     host = F.when((first > 0) & (F.instr(rest, "/") > 0), F.substring_index(rest, "/", 1))
     return F.when(host != "", host)
 
+
+def search_text(referrer: Column) -> Column:
+    """The search term in a referrer as it is written there, or an empty text.
+
+    The query runs from the first ``?`` to the first ``#``. Its first ``&`` piece that begins with
+    ``q=`` holds the term.
+    """
+    page = F.substring_index(referrer, "#", 1)
+    query = F.substr(page, F.length(F.substring_index(page, "?", 1)) + 1)
+    return F.regexp_extract(query, r"(?:^\?|&)q=([^&]*)", 1)
+
+
+def decode_query_text(text: Column) -> Column:
+    """Query text with ``+`` as a space and each ``%`` and two hex digits as that byte.
+
+    Any other ``%`` stays. The bytes are read as UTF-8; invalid ones become U+FFFD.
+    """
+    parts = F.regexp_extract_all(F.replace(text, F.lit("+"), F.lit(" ")), F.lit("%[0-9A-Fa-f]{2}|%|[^%]+"), F.lit(0))
+    digits = F.transform(parts, lambda part: F.when(
+        part.startswith("%") & (F.length(part) == 3), F.substring(part, 2, 2)).otherwise(F.hex(part)))
+    return F.make_valid_utf8(F.unhex(F.array_join(digits, "")).cast("string"))

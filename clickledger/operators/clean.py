@@ -16,20 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.logline import OUTCOMES, parse_line, referrer_host
+from clickledger.functions.logline import OUTCOMES, parse_line, referrer_host, search_text
 from clickledger.sources.topic import record_values
 
 RECORD_ID = ["topic", "partition", "offset"]
 CLEAN_COLUMNS = ["ip", "ts", "day", "category_id", "referrer", "status_code"]
 KEPT, FILTERED = 0, 1
 # Text columns are carried as grouping keys of the de-duplication; the others as max().
-_TEXT = {"ip", "day", "referrer", "host", "reason", "rejected_line", "topic"}
+_TEXT = {"ip", "day", "referrer", "host", "search_text", "reason", "rejected_line", "topic"}
 
 
 def parsed_columns(line: Column) -> dict[str, Column]:
-    """Every parsed column of a line, plus its referrer host and, for rejects, the line."""
+    """Every parsed column of a line, plus what its referrer tells and, for rejects, the line."""
     cols = parse_line(line)
     cols["host"] = referrer_host(cols["referrer"])
+    cols["search_text"] = search_text(cols["referrer"])
     cols["rejected_line"] = F.when(cols["reason"].isNotNull(), line)
     return cols
 

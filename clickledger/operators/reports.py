@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.logline import decode_query_text
+
 CATEGORY_KEY = ["day", "category_id"]
 REFERRER_KEY = ["day", "host", "category_id"]
 
@@ -160,3 +162,37 @@ def visitor_return_days(clicks: DataFrame) -> DataFrame:
     return (days.withColumn("first_day", first).groupBy("first_day", "day")
             .agg(F.count(F.lit(1)).alias("visitors"))
             .select("first_day", "day", lag.alias("lag_days"), "visitors"))
+
+
+def daily_search_terms(rows: DataFrame) -> DataFrame:
+    """Clean clicks per (day, category_id, term) that followed a search for ``term``.
+
+    ``rows`` are parsed rows with ``outcome_code`` and ``search_text``. Terms are counted as written
+    and decoded afterwards, once per spelling.
+    """
+    written = (rows.groupBy(*CATEGORY_KEY, "search_text")
+               .agg(_clicks(F.col("search_text") != "").alias("clicks")).where(F.col("clicks") > 0))
+    return (written.groupBy(*CATEGORY_KEY, decode_query_text(F.col("search_text")).alias("term"))
+            .agg(F.sum("clicks").alias("click_count")))
+
+
+def session_click_paths(clicks: DataFrame, minutes: int = 30) -> DataFrame:
+    """Every click with its session's start and its place in the session.
+
+    A click more than ``minutes`` after the address's click before it starts a session. Clicks of
+    the same second follow in order of arrival time, topic, partition and offset.
+
+    ``clicks`` should be a written table, since it is read twice. Sessions are found on the seconds in
+    which an address clicks. Their number is bounded by the time covered, however busy the address.
+    """
+    by_time = Window.partitionBy("ip").orderBy("ts")
+    pause = F.col("ts") - F.lag("ts").over(by_time) > F.make_dt_interval(mins=F.lit(minutes))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    seconds = (clicks.groupBy("ip", "ts").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("starts", F.coalesce(pause, F.lit(True)))
+               .withColumn("before", F.sum("n").over(so_far) - F.col("n"))
+               .select("ip", "ts", F.max(F.when(F.col("starts"), F.col("ts"))).over(so_far).alias("session_start"),
+                       (F.col("before") - F.max(F.when(F.col("starts"), F.col("before"))).over(so_far)).alias("first")))
+    arrival = Window.partitionBy("ip", "ts").orderBy("timestamp", "topic", "partition", "offset")
+    return (clicks.withColumn("place", F.row_number().over(arrival) - 1).join(seconds, ["ip", "ts"])
+            .select("ip", "session_start", (F.col("first") + F.col("place")).alias("pos"), "ts", "category_id"))

@@ -159,6 +159,17 @@ def visitor_return_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.visitor_return_days(_clicks(spark, data_dir, ["ip", "day"]))
 
 
+def session_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that each client address visits in turn, by session."""
+    clicks = save_table(_clicks(spark, data_dir, ["ip", "ts", "category_id"], ["timestamp"]), "clicks")
+    return reports.session_click_paths(clicks)
+
+
+def daily_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean clicks per day, category and the term searched for before the click."""
+    return reports.daily_search_terms(_distinct(spark, data_dir, [*reports.CATEGORY_KEY, "search_text"]))
+
+
 def log_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line of the log file as a keyless message; returns the messages written.
 

@@ -42,7 +42,8 @@ CLICK_JOBS = ["click_log_clean", "click_log_rejects", "reject_reason_counts", "d
               "approx_referrer_heavy_hitters", "late_click_counts", "recent_clicks_per_ip",
               "log_file_reports", "category_counter_sink", "referrer_counter_sink",
               "category_count_lookup", "referrer_count_lookup", "counter_key_export",
-              "hourly_category_clicks", "daily_status_counts"]
+              "hourly_category_clicks", "daily_status_counts", "session_click_paths",
+              "daily_search_terms"]
 
 
 def test_no_filter_reevaluates_the_parse(spark, data_root):
