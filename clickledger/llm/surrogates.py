@@ -31,14 +31,14 @@ SYLLABLES = {
     "cyrillic": ("бар", "вел", "гор", "дан", "зам", "кор", "лев", "мар", "нов", "пет", "рос", "сел", "тар", "фед", "хар", "шам"),
 }
 
-# Names of values that are kept secret.
+# Names of values that are kept secret, in any case.
 SECRETS = ("password", "passwd", "secret", "token", "api_key")
 
 # What counts as an entity, by kind; the first kind that fits a place wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"\bAKIA[A-Z0-9]{16}\b|(?<=[=:] ?\"?)"
-              rf"(?<=\b(?:{'|'.join(SECRETS)}) ?[=:] ?\"?)[^\s\"]{{6,}}",
+              rf"(?<=\b(?i:{'|'.join(SECRETS)}) ?[=:] ?\"?)[^\s\"]{{6,}}",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{10,14}(?!\d)",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -47,7 +47,9 @@ PATTERNS = {
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these has no entity; looking for them is much cheaper than for entities.
-SIGNS, WORDS = "[0-9@]", (*MALE, *FEMALE, *SECRETS, "AKIA")
+SIGNS, WORDS = "[0-9@=:]", (*MALE, *FEMALE, "AKIA")
+# Hexadecimal secrets in capitals are other spellings of those in small letters.
+CAPITAL_HEX = "^[0-9A-F]{16,}$"
 # Draws before giving up: only a corpus with more entities than a format can tell apart gets there.
 ATTEMPTS = 50
 
@@ -76,6 +78,7 @@ def _identity(kind: Column, entity: Column) -> Column:
     return (F.when(kind == "email", F.lower(entity))
             .when(kind == "phone", F.right(digits, F.lit(10)))
             .when(kind.isin("card", "number"), digits)
+            .when(entity.rlike(CAPITAL_HEX), F.lower(entity))
             .otherwise(entity))
 
 
@@ -168,7 +171,7 @@ def _render(kind: Column, entity: Column, surrogate: Column) -> Column:
         return F.when(c.rlike("[0-9]"), F.substring(filled, F.length(before), F.lit(1))).otherwise(c)
 
     return (F.when(kind.isin("phone", "card", "number"), F.array_join(F.transform(F.split(entity, ""), fill), ""))
-            .when((kind == "email") & (entity == F.upper(entity)), F.upper(surrogate))
+            .when((kind == "email") & (entity == F.upper(entity)) | entity.rlike(CAPITAL_HEX), F.upper(surrogate))
             .otherwise(surrogate))
 
 

@@ -230,10 +230,13 @@ def test_surrogates(spark, no_docs):
         "Call Mr. John Smith at +1 (212) 555-0101 or 212-555-0101, mail Jo.S@Mail.example.com.",
         "jo.s@mail.example.com, JO.S@MAIL.EXAMPLE.COM and al.t@mail.example.com; Mr. Smith, г-жа Анна Белова",
         'card 4539 1488 0343 6467 or 4539148803436467, host 10.1.2.3, password=hunter22 token = "a1b2c3d4e5f60718"',
-        "a@x.io b@x.io c@x.io d@x.io e@x.io f@x.io g@x.io h@x.io", "version 1.2.3 of 2024-05-06, 100 Mr", "", None]
+        "a@x.io b@x.io c@x.io d@x.io e@x.io f@x.io g@x.io h@x.io", "version 1.2.3 of 2024-05-06, 100 Mr", "", None,
+        'TOKEN = "A1B2C3D4E5F60718"!! Password: opensesame']
     found = [r.text for r in surrogates.replace_entities(spark.createDataFrame(
         list(enumerate(texts)), "doc_id long, text string"), "test key").orderBy("doc_id").collect()]
-    assert found[4:] == texts[4:]
+    assert found[4:7] == texts[4:7]
+    secret = re.search(r'token = "([0-9a-f]{16})"', found[2])[1]
+    assert re.fullmatch(rf'TOKEN = "{secret.upper()}"!! Password: (?!opensesame)[a-z]{{10}}', found[7])
     assert not re.search(r"Smith|555|Jo\.S|al\.t@|Белова|4539 1488|10\.1\.2\.3|hunter22|a1b2c3", " ".join(found[:4]))
     first = re.fullmatch(r"Call Mr\. (\w+) (\w+) at \+1 \((\d{3})\) (\d{3}-\d{4}) or (\d{3})-(\d{3}-\d{4}), mail (\S+)\.", found[0])
     assert first[1] in surrogates.GIVEN["m", "latin"] and (first[3], first[4]) == (first[5], first[6])
