@@ -1,14 +1,19 @@
 """Exact token counts of every prefix of a text, for a SentencePiece BPE model.
 
+A prefix is encoded as some shorter prefix and one last token. A token can follow another one exactly
+if the model encodes the two together as these two, and only one last token of a prefix can follow
+the last token before it. One pass over a text therefore finds the last token and the count at every
+character, and truncation and budget questions only look them up.
+
 No piece of such a model has a space after another character, so merges never cross the start of
-a run of spaces. The count of a prefix is then the count up to its last such start plus the count
-of the piece of text behind it. One pass over a text fills the table of prefix counts, and
-distinct words are encoded once per worker. Truncation and budget questions read the table.
+a run of spaces. The tables of words are therefore independent, and each worker keeps those of
+distinct words.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,71 +25,99 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 # A run of spaces with the word behind it. The model writes a space as U+2581 and adds one in front.
-_SEGMENT = re.compile(" +[^ ]*")
-CACHED_SEGMENTS = 300_000
+_SEGMENT = re.compile("▁+[^▁]*")
+# Longer segments rarely repeat, and keeping them could fill the memory.
+CACHED_SEGMENTS, CACHED_LENGTH = 300_000, 64
+CACHED_PAIRS = 500_000
+# No model knows this character, so nothing merges with it.
+_BARRIER = "\U0010ffff"
 
 
 @dataclass
 class PrefixCounts:
-    """Token counts of the prefixes of one text that end where a run of spaces starts.
-
-    ``ends[i]`` is the length in characters of such a prefix, and ``counts[i]`` its tokens. The
-    first entry is the empty prefix and the last one the whole text.
-    """
+    """Token counts of all prefixes of one text: ``counts[i]`` is that of its first ``i`` characters."""
 
-    text: str
-    ends: np.ndarray
     counts: np.ndarray
-    counter: PrefixCounter
 
     def at(self, length: int) -> int:
         """The tokens of the first ``length`` characters."""
-        i = int(np.searchsorted(self.ends, length, "right")) - 1
-        rest = self.text[self.ends[i]:length]
-        if not rest:
-            return int(self.counts[i])
-        return int(self.counts[i]) + self.counter.segments([rest if i else " " + rest])[0]
+        return int(self.counts[length])
 
     def cut(self, limit: int) -> int:
-        """The length of a longest prefix of at most ``limit`` tokens."""
-        i = int(np.searchsorted(self.counts, limit, "right")) - 1
-        if i == len(self.ends) - 1:
-            return int(self.ends[i])
-        length = int(self.ends[i + 1]) - 1
-        while length > self.ends[i] and self.at(length) > limit:
-            length -= 1
-        return length
+        """The length of the longest prefix of at most ``limit`` tokens."""
+        if self.counts[-1] <= limit:
+            return len(self.counts) - 1
+        return int(np.flatnonzero(self.counts <= limit)[-1])
 
 
 class PrefixCounter:
     """Counts tokens with the SentencePiece model at ``path``."""
 
     def __init__(self, path: str):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces = (self.model.id_to_piece(i).lstrip("▁") for i in range(self.model.vocab_size()))
-        if any("▁" in piece for piece in pieces):
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
+        size = model.vocab_size()
+        self._pieces = [model.id_to_piece(i) for i in range(size)]
+        self._ids = {piece: i for i, piece in enumerate(self._pieces)
+                     if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+        if any("▁" in piece.lstrip("▁") for piece in self._ids):
             raise ValueError("the model has pieces that span words")
-        self._seen: dict[str, int] = {}
-
-    def segments(self, segments: list[str]) -> list[int]:
-        """The tokens of each segment; a segment starts with a space."""
-        seen = self._seen
-        new = list(set(segments).difference(seen))
-        if new:
-            if len(seen) + len(new) > CACHED_SEGMENTS:
-                seen.clear()
-                new = list(set(segments))
-            # The model itself adds the first space. A lone space gives no token then, but is one.
-            seen.update(zip(new, (len(ids) or 1 for ids in self.model.encode([s[1:] for s in new], num_threads=1))))
-        return list(map(seen.__getitem__, segments))
+        # For each start of a piece, the pieces it ends with and their lengths, longest first.
+        self._endings = {"": ()}
+        for start in {piece[:n] for piece in self._ids for n in range(1, len(piece) + 1)}:
+            self._endings[start] = tuple((self._ids[start[i:]], len(start) - i)
+                                         for i in range(len(start)) if start[i:] in self._ids)
+        self._has_bytes = any(map(model.is_byte, range(size)))
+        self._barrier = len(model.encode(_BARRIER))
+        self._follows = lru_cache(CACHED_PAIRS)(self._encoded_apart)
+        self._seen: dict[str, bytes] = {}
+
+    def _encoded_apart(self, before: int, piece: int) -> bool:
+        """Whether the two pieces side by side are encoded as these two; ``before`` is -1 for none."""
+        pair = [before, piece] if before >= 0 else [piece]
+        return self.model.encode(_BARRIER + "".join(self._pieces[i] for i in pair))[self._barrier:] == pair
+
+    def _count(self, segment: str) -> bytes:
+        """The tokens of every prefix of a segment but the empty one, as 32-bit numbers."""
+        endings, follows = self._endings, self._follows
+        last, counts = [-1], [0]  # the last token of each prefix, -1 for none or an unknown character
+        tail = ""  # the longest end of the prefix that a piece starts with
+        for end, char in enumerate(segment, 1):
+            tail += char
+            while tail not in endings:
+                tail = tail[1:]
+            for piece, length in endings[tail]:
+                if follows(last[end - length], piece):
+                    last.append(piece)
+                    counts.append(counts[end - length] + 1)
+                    break
+            else:
+                # Unknown characters are written as bytes, or a run of them as one token.
+                new = len(char.encode()) if self._has_bytes else int(end == 1 or last[-1] >= 0)
+                last.append(-1)
+                counts.append(counts[-1] + new)
+        return array("i", counts[1:]).tobytes()
 
     def prefixes(self, text: str | None) -> PrefixCounts:
         """The table of one text; null counts as empty."""
-        text = text or ""
-        segments = _SEGMENT.findall(" " + text.replace("▁", " ")) if text else []
-        ends = np.cumsum([0, *map(len, segments)])
-        ends[1:] -= 1  # the space in front isn't part of the text
-        return PrefixCounts(text, ends, np.cumsum([0, *self.segments(segments)]), self)
+        if not text:
+            return PrefixCounts(np.zeros(1, np.int32))
+        segments = _SEGMENT.findall("▁" + text.replace(" ", "▁"))
+        seen = self._seen
+        new = set(segments).difference(seen)
+        if len(seen) + len(new) > CACHED_SEGMENTS:
+            seen.clear()
+            new = set(segments)
+        for segment in new:
+            seen[segment] = self._count(segment)
+        counts = np.frombuffer(bytearray().join(map(seen.__getitem__, segments)), np.int32)
+        for segment in new:
+            if len(segment) > CACHED_LENGTH:
+                del seen[segment]
+        lengths = np.fromiter(map(len, segments), np.int64, len(segments))
+        before = np.cumsum(counts[np.cumsum(lengths) - 1], dtype=np.int32)
+        counts[lengths[0]:] += np.repeat(before[:-1], lengths[1:])
+        counts[0] = 0  # the space in front alone is the empty prefix
+        return PrefixCounts(counts)
 
 
 @lru_cache(maxsize=2)

@@ -309,6 +309,12 @@ def test_token_counts(docs, rows, no_docs):
         table = counter.prefixes(text)
         assert [table.at(i) for i in range(len(text) + 1)] == [len(counter.model.encode(text[:i])) for i in range(len(text) + 1)]
         assert len(counter.model.encode(text[:table.cut(5)])) <= 5
+    for text in ("\n".join(draw.choice(["made", "up", "words"]) for _ in range(800)), "漢字仮名" * 800):
+        table = counter.prefixes(text)
+        length = table.cut(500)
+        assert len(counter.model.encode(text[:length])) <= 500 < len(counter.model.encode(text[:length + 1]))
+    # Texts without spaces leave no partial copies behind.
+    assert sum(map(len, counter._seen)) < 10_000
     found = token_counts.count_tokens(docs, path, 1000).collect()
     text = {r[0]: r[1] or "" for r in rows if r[0] is not None}
     for r in found:
