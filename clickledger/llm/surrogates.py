@@ -31,16 +31,24 @@ SYLLABLES = {
     "cyrillic": ("бар", "вел", "гор", "дан", "зам", "кор", "лев", "мар", "нов", "пет", "рос", "сел", "тар", "фед", "хар", "шам"),
 }
 
-# Names of values that are kept secret, in any case.
-SECRETS = ("password", "passwd", "secret", "token", "api_key")
+# How the names of values that are kept secret end, in any case: access_token is one, too.
+SECRETS = ("password", "passwd", "secret", "token", "api[_-]?key", "access[_-]?key", "secret[_-]?key", "private[_-]?key")
+
+# French, Spanish and German phone numbers, with and without the country code.
+NATIONAL_PHONE = "|".join((
+    r"(?:\+33[ .-]?(?:\(0\) ?)?|(?<![\d+.-])0)[1-9](?:[ .-]\d{2}){4}(?![ .-]?\d)", r"\+33[1-9]\d{8}(?!\d)",
+    r"\+34[ .-]?\d{3}(?:(?:[ .-]?\d{3}){2}|(?:[ .-]?\d{2}){3})(?!\d)",
+    r"(?<![\d+.-])(?<!\d )[6-9]\d{2}(?: \d{2}){3}(?! ?\d)", r"(?<![\d+.-])(?<!\d )[67]\d{2} \d{3} \d{3}(?! ?\d)",
+    r"\+49[ .-]?(?:\(0\) ?)?[1-9]\d{1,4}[ /.-]?(?:\d{5,9}|\d{3,4}[ -]\d{3,5}|\d{2}(?:[ -]\d{2}){2,3})(?!\d)",
+    r"(?<![\d+.-])0[1-9]\d{1,3}[ /-]\d{5,8}(?!\d)"))
 
 # What counts as an entity, by kind; the first kind that fits a place wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    "secret": r"\bAKIA[A-Z0-9]{16}\b|(?<=[=:] ?\"?)"
-              rf"(?<=\b(?i:{'|'.join(SECRETS)}) ?[=:] ?\"?)[^\s\"]{{6,}}",
+    "secret": r"\bAKIA[A-Z0-9]{16}\b|(?<=[=:] ?[\"']?)"
+              rf"(?<=(?i:{'|'.join(SECRETS)})[\"']? ?[=:] ?[\"']?)[^\s\"'][^\s\"]{{4,}}[^\s\"']",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{10,14}(?!\d)",
+    "phone": NATIONAL_PHONE + r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{10,14}(?!\d)",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "person": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
@@ -61,6 +69,10 @@ def _has_entities(text: Column) -> Column:
     return F.coalesce(F.when(signs, text.rlike(ENTITY)), F.lit(False))
 
 
+def _is_national(entity: Column) -> Column:
+    return entity.rlike(f"^(?:{NATIONAL_PHONE})$")
+
+
 def _kind(entity: Column) -> Column:
     digits = F.length(F.regexp_replace(entity, r"\D", ""))
     return (F.when(entity.rlike(f"^(?:{PATTERNS['email']})$"), "email")
@@ -68,7 +80,7 @@ def _kind(entity: Column) -> Column:
             .when(entity.rlike(r"^\d+(\.\d+){3}$"), "address")
             .when(entity.rlike(r"^[\d -]+$") & (digits == 16), "card")
             .when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "number")
-            .when(entity.rlike(r"^[+(\d][\d ().-]+$") & (digits >= 10), "phone")
+            .when(entity.rlike(r"^[+(\d][\d ().-]+$") & (digits >= 10) | _is_national(entity), "phone")
             .otherwise("secret"))
 
 
@@ -76,6 +88,8 @@ def _identity(kind: Column, entity: Column) -> Column:
     """What different spellings of one entity share."""
     digits = F.regexp_replace(entity, r"\D", "")
     return (F.when(kind == "email", F.lower(entity))
+            .when((kind == "phone") & _is_national(entity), F.right(F.regexp_replace(
+                F.regexp_replace(entity, r"[^+\d]", ""), r"^(?:\+\d\d0?|0)", ""), F.lit(10)))
             .when(kind == "phone", F.right(digits, F.lit(10)))
             .when(kind.isin("card", "number"), digits)
             .when(entity.rlike(CAPITAL_HEX), F.lower(entity))
@@ -191,10 +205,24 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise ValueError("more entities of one format than it has different surrogates")
 
 
+def _untitled(entities: Column, new: Column) -> Column:
+    """(old, new) for the names behind the titles in ``entities``: the whole names, then the surnames."""
+    titled = F.filter(F.arrays_zip(entities.alias("old"), new.alias("new")),
+                      lambda x: x["old"].rlike(f"^(?:{PATTERNS['person']})$"))
+
+    def cut(pattern: str) -> Column:
+        return F.transform(titled, lambda x: F.struct(
+            F.regexp_replace(x["old"], pattern, "").alias("old"), F.regexp_replace(x["new"], pattern, "").alias("new")))
+
+    # Shorter words after a title are mostly articles.
+    return F.filter(F.array_distinct(F.concat(cut("^[^ ]+ "), cut("^.* "))), lambda x: F.length(x["old"]) > 2)
+
+
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Texts of ``docs`` (``doc_id``, ``text``) with their entities replaced.
 
-    Returns one row per input row: ``doc_id``, ``text`` and ``n_entities``. ``key`` is secret; with it
+    A person named with a title is also replaced where the same text has the whole name or the surname
+    without it. Returns one row per input row: ``doc_id``, ``text`` and ``n_entities``. ``key`` is secret; with it
     the surrogates are the same in every run over the same entities. Null and empty texts, and texts
     without entities, stay as they are. Repeated rows are each replaced, in the same way.
     """
@@ -213,7 +241,23 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
            .select("row", F.struct("place", _render(F.col("kind"), F.col("entity"), F.col("surrogate"))
                                    .alias("new")).alias("spot"))
            .groupBy("row").agg(F.transform(F.sort_array(F.collect_list("spot")), lambda x: x["new"]).alias("new")))
-    text = F.array_join(F.transform("between", lambda part, i: F.concat(
-        part, F.coalesce(F.get(F.col("new"), i), F.lit("")))), "")
-    replaced = marked.join(new, "row").select("doc_id", text.alias("text"), F.size("entities").alias("n_entities"))
-    return plain.unionByName(replaced)
+    replaced = marked.join(new, "row").withColumn("names", _untitled(F.col("entities"), F.col("new")))
+    names = F.array_join(F.transform("names", lambda x: x["old"]), "|")
+    replaced = replaced.withColumn("mention", F.when(F.size("names") > 0, F.concat(
+        F.lit(r"(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))))
+
+    def rename(part: Column) -> Column:
+        """The part of a text with the mentions in it replaced, and their number."""
+        found = F.transform(F.regexp_extract_all(part, F.col("mention"), F.lit(0)), lambda name: F.get(
+            F.filter("names", lambda x: x["old"] == name), F.lit(0))["new"])
+        pieces = F.arrays_zip(F.split(part, F.col("mention"), -1).alias("text"), found.alias("name"))
+        return F.struct(F.array_join(F.transform(pieces, lambda x: F.concat(
+            x["text"], F.coalesce(x["name"], F.lit("")))), "").alias("text"), (F.size(pieces) - 1).alias("n"))
+
+    replaced = replaced.withColumn("parts", F.transform("between", lambda part: F.when(
+        F.col("mention").isNotNull(), rename(part)).otherwise(F.struct(part.alias("text"), F.lit(0).alias("n")))))
+    text = F.array_join(F.transform("parts", lambda part, i: F.concat(
+        part["text"], F.coalesce(F.get(F.col("new"), i), F.lit("")))), "")
+    mentions = F.aggregate("parts", F.lit(0), lambda n, part: n + part["n"])
+    return plain.unionByName(replaced.select(
+        "doc_id", text.alias("text"), (F.size("entities") + mentions).alias("n_entities")))

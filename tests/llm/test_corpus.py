@@ -253,6 +253,27 @@ def test_surrogates(spark, no_docs):
     assert surrogates.replace_entities(no_docs, "k").count() == 0
 
 
+def test_surrogates_of_other_forms(spark):
+    """All personal data and secrets here are made up for the test."""
+    texts = [
+        """access_token=q1w2e3r4t5 client_secret: zxcvbn99 {"token": "k9j8h7g6"} {'api_key': 'm5n4b3v2'}""",
+        "+33 1 42 68 53 00, 01 42 68 53 00, +49 30 1234567, 030 1234567, +34 612 345 678 or 612 34 56 78.",
+        "Mr. John Smith came. John Smith sat; Smith's hat, Smithson and a smith stayed.", "John Smith, 1 time"]
+    rows = surrogates.replace_entities(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string"), "test key").orderBy("doc_id").collect()
+    found = [r.text for r in rows]
+    assert [r.n_entities for r in rows] == [4, 6, 3, 0] and found[3] == texts[3]
+    assert not re.search("q1w2|zxcv|k9j8|m5n4", found[0])
+    assert re.fullmatch(
+        r"""access_token=\w{10} client_secret: \w{8} {"token": "\w{8}"} {'api_key': '\w{8}'}""", found[0])
+    phones = re.fullmatch(r"\+33 (\d \d\d \d\d \d\d \d\d), 0(\d \d\d \d\d \d\d \d\d), \+49 (\d\d \d{7}), "
+                          r"0(\d\d \d{7}), \+34 (\d{3} \d{3} \d{3}) or (\d{3} \d\d \d\d \d\d)\.", found[1]).groups()
+    numbers = [p.replace(" ", "") for p in phones]
+    assert numbers[::2] == numbers[1::2] and not {"142685300", "301234567", "612345678"} & set(numbers)
+    name = re.match(r"Mr\. (\w+) (\w+) came", found[2])
+    assert found[2] == texts[2].replace("John", name[1]).replace("Smith ", name[2] + " ").replace("Smith'", name[2] + "'")
+
+
 def test_shards(docs, rows, no_docs):
     found = sharding.shard_documents(docs, 5).collect()
     size = {r[0]: len((r[1] or "").encode()) + 8 for r in rows}
