@@ -12,8 +12,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.llm import (decontaminate, lm_scores, mixing, near_texts, near_vectors, quality, sharding,
-                             surrogates, token_counts, warc)
+from clickledger.llm import (decontaminate, lm_scores, mixing, near_texts, near_vectors, nearest_vectors, quality,
+                             sharding, surrogates, token_counts, warc)
 from clickledger.sources.tables import read_table
 
 
@@ -77,3 +77,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document for the 32k piece model in the folder that TOKENIZER_DIR names."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), model, 4096)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings nearest to every hundredth one."""
+    return nearest_vectors.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
