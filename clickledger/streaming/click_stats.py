@@ -7,16 +7,18 @@ Plan of one run::
       -> slim rows: record id, outcome fields, the line only when rejected
       -> foreachBatch:
            drop records inside the offset ranges of earlier batches, and copies in this one
-           both daily reports of the batch -> deltas/batch_id=N   (replaces itself)
-           rejected lines                  -> rejects/batch_id=N
-           first 10 clean clicks           -> preview/batch_id=N  (and the log)
-           offset ranges read so far       -> seen/batch_id=N      (marks the batch committed)
-
-Totals are the stored seed plus the newest rollup and the deltas of committed batches after
-it, so a batch that is replayed after a crash overwrites its own output and a record
-fetched twice counts once. There is no watermark: a late click adds to the day written in
-its line, however late it arrives. What has been read is kept as offset ranges per topic
-partition, which join up as gaps close, so it doesn't grow with the number of records.
+           both daily reports, rejected lines, first 10 clean clicks -> recent/slot=S
+           offset ranges read so far                                 -> ranges/slot=S
+           then the batch's number                                   -> commits/slot=S
+
+A batch counts only once its number is there, in one small file. A batch replayed after a
+crash overwrites its own output, so a record fetched twice counts once. There is no watermark: a late
+click adds to the day written in its line, however late it arrives. What has been read is kept as offset
+ranges per topic partition, which join up as gaps close, so it doesn't grow with the number of records.
+
+Every ``FOLD`` batches the stream adds their counts to the stored totals and moves their rows to a folder
+of the history. Their slots are then used again, so reading the totals lists a bounded number of files
+however long the stream runs. Readers must finish within ``FOLD`` batches of starting.
 """
 
 from __future__ import annotations
@@ -32,18 +34,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators import counters, reports
 from clickledger.operators.clean import FILTERED, RECORD_ID, distinct_records, is_kept, parse_records
-from clickledger.operators.offsets import merge_ranges, offset_ranges, without_ranges
+from clickledger.operators.offsets import merge_ranges, without_ranges
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
-DELTA_SCHEMA = "report string, day string, host string, category_id int, click_count bigint"
-SEEN_SCHEMA = "topic string, partition int, first_offset bigint, last_offset bigint, copies bigint"
+FOLD = 50
+COUNTS = "report string, day string, host string, category_id int, click_count bigint"
+_RECORD = "topic string, partition int, offset bigint"
+_REJECTS = f"{_RECORD}, line string, reason string"
+_PREVIEW = f"{_RECORD}, ip string, ts timestamp_ntz, day string, category_id int, host string, status_code int"
+# A batch's rows of all three kinds lie in one table.
+_ROWS = ("kind string, report string, day string, host string, category_id int, click_count bigint, "
+         f"{_RECORD}, line string, reason string, ip string, ts timestamp_ntz, status_code int")
+_RANGES = "topic string, partition int, first_offset bigint, last_offset bigint, copies bigint"
+_COMMIT = "batch_id bigint"
 
 
-def _paths(store_dir: str) -> dict[str, str]:
-    return {name: os.path.join(store_dir, name)
-            for name in ("deltas", "rejects", "preview", "seen", "snapshots", "_snapshots")}
+def _slot(store_dir: str, table: str, batch_id: int) -> str:
+    return os.path.join(store_dir, table, f"slot={batch_id % (2 * FOLD)}")
+
+
+def _totals_path(store_dir: str, folds: int) -> str:
+    return os.path.join(store_dir, "totals", f"side={folds % 2}")
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
 SLIM_COLUMNS = ["reason", "rejected_line", "ip", "ts", "day", "category_id", "status_code", "host"]
@@ -54,41 +71,56 @@ def slim_parsed(records: DataFrame) -> DataFrame:
     return parse_records(records).select(*RECORD_ID, "outcome_code", *SLIM_COLUMNS)
 
 
-def _write_batch(store_dir: str, preview_rows: int, echo: bool):
-    paths = _paths(store_dir)
+def _fold(spark: SparkSession, store_dir: str, folds: int) -> None:
+    """Add the counts of the last ``FOLD`` batches to the totals, and move their rows to the history.
+
+    Both go to new places or such that no reader uses any more, so a fold can be repeated after a crash.
+    """
+    first = (folds - 1) * FOLD
+    rows = _recent(spark, store_dir, first, first + FOLD - 1)
+    counts = rows.where("kind = 'count'").select(_names(COUNTS))
+    if folds > 1:
+        counts = counts.union(spark.read.schema(COUNTS).parquet(_totals_path(store_dir, folds - 1)))
+    _replace(counts.groupBy("report", "day", "host", "category_id").agg(F.sum("click_count").alias("click_count")),
+             _totals_path(store_dir, folds))
+    _replace(rows, os.path.join(store_dir, "history", f"fold={folds}"))
 
-    def seen_before(spark: SparkSession, batch_id: int) -> DataFrame:
-        """The offset ranges of all earlier batches, as the batch before this one left them."""
-        reader = spark.read.schema(SEEN_SCHEMA)
-        return (reader.parquet(os.path.join(paths["seen"], f"batch_id={batch_id - 1}")) if batch_id
-                else spark.createDataFrame([], SEEN_SCHEMA))
 
+def _replace(table: DataFrame, path: str) -> None:
+    table.write.mode("overwrite").parquet(path)
+
+
+def _write_batch(store_dir: str, preview_rows: int, echo: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = seen_before(spark, batch_id)
-        offsets_read = offset_ranges(batch.select(*RECORD_ID))
-        batch = without_ranges(distinct_records(batch, SLIM_COLUMNS), seen).persist()
+        if batch_id and batch_id % FOLD == 0:
+            _fold(spark, store_dir, batch_id // FOLD)
+        seen = (spark.read.schema(_RANGES).parquet(_slot(store_dir, "ranges", batch_id - 1)) if batch_id
+                else spark.createDataFrame([], _RANGES))
+        rows = without_ranges(distinct_records(batch, SLIM_COLUMNS), seen).persist()
         try:
-            rejected = (batch.where(F.col("outcome_code") > FILTERED)
-                        .select(*RECORD_ID, F.col("rejected_line").alias("line"), "reason"))
-            preview = (batch.where(is_kept()).orderBy(*RECORD_ID).limit(preview_rows)
-                       .select(*RECORD_ID, "ip", "ts", "day", "category_id", "host", "status_code"))
-            # Small tables take longer to commit than to write, so they are written side by side.
-            tables = {"deltas": reports.both_reports(batch), "rejects": rejected, "preview": preview}
-            with ThreadPoolExecutor(len(tables) + 1) as pool:
+            preview = rows.where(is_kept()).orderBy(*RECORD_ID).limit(preview_rows).select(_names(_PREVIEW))
+            rejected = (rows.where(F.col("outcome_code") > FILTERED).withColumnRenamed("rejected_line", "line")
+                        .select(_names(_REJECTS)))
+            table = reports.both_reports(rows).withColumn("kind", F.lit("count"))
+            for kind, part in (("reject", rejected), ("preview", preview)):
+                table = table.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+            read = rows.select("topic", "partition", "offset", F.col("offset").alias("last"), F.lit(0).alias("copies"))
+            # Small tables take longer to plan and commit than to write, so they are written side by side.
+            with ThreadPoolExecutor(3) as pool:
                 first = pool.submit(preview.collect)
-                list(pool.map(lambda name: counters.save_deltas(tables[name], paths[name], batch_id), tables))
-                shown = first.result()
+                writes = [pool.submit(_replace, part, _slot(store_dir, name, batch_id)) for name, part in
+                          (("recent", table), ("ranges", merge_ranges(seen.union(read)).coalesce(1)))]
+                shown = [first.result(), *[w.result() for w in writes]][0]
             if echo:
                 print(f"-------- batch {batch_id}: first {len(shown)} clean clicks --------")
             for row in shown:
                 log.info("batch %d click %s", batch_id, row.asDict())
                 if echo:
                     print(row.asDict())
-            # Written last, in one file: readers only use batches that have it.
-            counters.save_deltas(merge_ranges(seen.unionByName(offsets_read)).coalesce(1), paths["seen"], batch_id)
+            _replace(spark.createDataFrame([(batch_id,)], _COMMIT).coalesce(1), _slot(store_dir, "commits", batch_id))
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return write
 
@@ -111,79 +143,57 @@ def start_click_stats(records: DataFrame, store_dir: str, checkpoint_dir: str, *
     return writer.start()
 
 
-def microbatch_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Per-batch click counts of committed batches, each batch counted alone."""
-    paths = _paths(store_dir)
-    return counters.read_deltas(spark, paths["deltas"], DELTA_SCHEMA, paths["seen"])
-
+def _last_batch(spark: SparkSession, store_dir: str) -> int:
+    """The newest committed batch, -1 before the first."""
+    try:
+        commits = spark.read.schema(_COMMIT).parquet(os.path.join(store_dir, "commits"))
+    except AnalysisException:
+        return -1
+    last = commits.agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
 
-def preview_rows(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The first clean clicks of every committed batch."""
-    paths = _paths(store_dir)
-    return counters.read_deltas(
-        spark, paths["preview"],
-        "topic string, partition int, offset bigint, ip string, ts timestamp_ntz, day string, "
-        "category_id int, host string, status_code int", paths["seen"])
 
+def _recent(spark: SparkSession, store_dir: str, first: int, last: int) -> DataFrame:
+    """All rows of the batches ``first`` to ``last``, which lie in slots, with their ``batch_id``."""
+    if last < first:
+        return spark.createDataFrame([], f"{_ROWS}, batch_id bigint")
+    rows = (spark.read.schema(f"{_ROWS}, slot int").option("basePath", os.path.join(store_dir, "recent"))
+            .parquet(*[_slot(store_dir, "recent", b) for b in range(first, last + 1)]))
+    return rows.withColumn("batch_id", F.lit(last).cast("long") - F.pmod(last - F.col("slot"), F.lit(2 * FOLD))).drop("slot")
 
-def rejected_lines(spark: SparkSession, store_dir: str) -> DataFrame:
-    paths = _paths(store_dir)
-    return counters.read_deltas(spark, paths["rejects"],
-                                "topic string, partition int, offset bigint, line string, reason string",
-                                paths["seen"])
 
+def _all_rows(spark: SparkSession, store_dir: str, kind: str, schema: str) -> DataFrame:
+    """The rows of one kind of every committed batch, with its ``batch_id``."""
+    last = _last_batch(spark, store_dir)
+    folds = max(last, 0) // FOLD
+    rows = _recent(spark, store_dir, folds * FOLD, last)
+    if folds:
+        rows = rows.union(spark.read.schema(f"{_ROWS}, batch_id bigint").parquet(
+            *[os.path.join(store_dir, "history", f"fold={n}") for n in range(1, folds + 1)]))
+    return rows.where(F.col("kind") == kind).select(*_names(schema), "batch_id")
 
-def _latest_snapshot(spark: SparkSession, store_dir: str) -> tuple[DataFrame | None, int]:
-    """The newest committed roll-up and the last batch id it covers (-1 when none)."""
-    paths = _paths(store_dir)
-    try:
-        marks = spark.read.parquet(paths["_snapshots"])
-    except AnalysisException:
-        return None, -1
-    upto = marks.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, -1
-    snapshot = spark.read.schema(DELTA_SCHEMA).parquet(os.path.join(paths["snapshots"], f"upto={upto}"))
-    return snapshot, int(upto)
 
+def microbatch_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per-batch click counts of committed batches, each batch counted alone."""
+    return _all_rows(spark, store_dir, "count", COUNTS)
 
-def _store_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Summed counts of the latest roll-up plus every committed batch after it."""
-    snapshot, upto = _latest_snapshot(spark, store_dir)
-    deltas = microbatch_deltas(spark, store_dir).where(F.col("batch_id") > upto).drop("batch_id")
-    return deltas if snapshot is None else snapshot.unionByName(deltas)
 
+def preview_rows(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The first clean clicks of every committed batch."""
+    return _all_rows(spark, store_dir, "preview", _PREVIEW)
 
-def roll_up(spark: SparkSession, store_dir: str) -> int:
-    """Fold committed per-batch deltas into a day-partitioned snapshot; returns its last batch.
 
-    A 2-second trigger makes tens of thousands of delta folders a day. The snapshot holds one
-    row per counter key, partitioned by ``day`` so day-bounded reads prune; it is written to
-    a new folder and becomes visible only when its marker is written, so a failed roll-up
-    changes nothing and readers never see a half-written one. Safe to run while the stream
-    is writing: only batches committed before it starts are folded in.
-    """
-    paths = _paths(store_dir)
-    committed = spark.read.parquet(paths["seen"]).agg(F.max("batch_id")).first()[0]
-    _, upto = _latest_snapshot(spark, store_dir)
-    if committed is None or committed <= upto:
-        return upto
-    key = ["report", "day", "host", "category_id"]
-    deltas = microbatch_deltas(spark, store_dir).where(F.col("batch_id") <= committed)
-    snapshot, _ = _latest_snapshot(spark, store_dir)
-    parts = deltas.where(F.col("batch_id") > upto).drop("batch_id")
-    if snapshot is not None:
-        parts = snapshot.unionByName(parts)
-    totals = parts.groupBy(*key).agg(F.sum("click_count").cast("long").alias("click_count"))
-    (totals.repartition("day").write.mode("overwrite").partitionBy("day")
-     .parquet(os.path.join(paths["snapshots"], f"upto={committed}")))
-    (spark.range(1).select(F.lit(committed).cast("long").alias("upto"),
-                           F.current_timestamp().alias("written_at"))
-     .write.mode("append").parquet(paths["_snapshots"]))
-    return int(committed)
+def rejected_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every rejected line with its record and reason."""
+    return _all_rows(spark, store_dir, "reject", _REJECTS)
 
 
 def click_store_totals(spark: SparkSession, store_dir: str, category_seed: DataFrame,
                        referrer_seed: DataFrame) -> DataFrame:
-    """Both stored counters: seed totals plus the latest roll-up and later committed batches."""
-    return counters.store_totals(category_seed, referrer_seed, _store_deltas(spark, store_dir))
+    """Both stored counters: seed totals, the folded ones and the counts of later batches."""
+    last = _last_batch(spark, store_dir)
+    folds = max(last, 0) // FOLD
+    counts = _recent(spark, store_dir, folds * FOLD, last).where("kind = 'count'").select(_names(COUNTS))
+    if folds:
+        counts = counts.union(spark.read.schema(COUNTS).parquet(_totals_path(store_dir, folds)))
+    return counters.store_totals(category_seed, referrer_seed, counts)

@@ -13,6 +13,7 @@ from clickledger.operators import clean, reports
 from clickledger.session import checkpoint_root
 from clickledger.sources.tables import RECORD_SCHEMA
 from clickledger.sources.topic import topic_stream
+from clickledger.streaming import click_stats
 
 # Made-up access-log lines for the test, some broken on purpose.
 LINES = [
@@ -32,7 +33,9 @@ def _records(spark, ids):
     return spark.createDataFrame(rows, RECORD_SCHEMA)
 
 
-def test_stream_restart_and_duplicates_match_batch(spark):
+@pytest.mark.parametrize("fold", [1, 2, 50])
+def test_stream_restart_and_duplicates_match_batch(spark, monkeypatch, fold):
+    monkeypatch.setattr(click_stats, "FOLD", fold)
     base = os.path.join(checkpoint_root(spark), f"test-stream-{uuid.uuid4().hex}")
     source, store, ckpt = (os.path.join(base, n) for n in ("source", "store", "ckpt"))
     ids = [(p, o, p * 3 + o) for p in range(2) for o in range(7)]
@@ -41,7 +44,6 @@ def test_stream_restart_and_duplicates_match_batch(spark):
     q = streaming.start_click_stats(topic_stream(spark, path=source, max_files_per_trigger=1),
                                     store, ckpt, trigger={"availableNow": True})
     q.awaitTermination()
-    assert streaming.roll_up(spark, store) >= 0
     _records(spark, second).repartition(2).write.mode("append").parquet(source)
     q = streaming.start_click_stats(topic_stream(spark, path=source, max_files_per_trigger=1),
                                     store, ckpt, trigger={"availableNow": True})
@@ -57,15 +59,12 @@ def test_stream_restart_and_duplicates_match_batch(spark):
                     clean.parse_records(clicks), reports.REFERRER_KEY)).collect()}
     assert got == expected
     assert got[("category", "20260227", None, 3)] >= 1
-    streaming.roll_up(spark, store)
-    streaming.roll_up(spark, store)
-    rolled = {tuple(r[:4]): r.click_count
-              for r in streaming.click_store_totals(spark, store, empty_cat, empty_ref).collect()}
-    assert rolled == expected
+    assert len(os.listdir(os.path.join(store.removeprefix("file:"), "recent"))) <= 2 * fold
     rejected = {r.line for r in streaming.rejected_lines(spark, store).collect()}
     assert rejected == {LINES[4], LINES[6]}
-    batches = streaming.microbatch_deltas(spark, store).select("batch_id").distinct().count()
-    assert batches >= 4
+    deltas = streaming.microbatch_deltas(spark, store).collect()
+    assert len({r.batch_id for r in deltas}) >= 4
+    assert sum(r.click_count for r in deltas) == sum(expected.values())
     previews = streaming.preview_rows(spark, store).groupBy("batch_id").count().collect()
     assert all(r["count"] <= 10 for r in previews)
 
