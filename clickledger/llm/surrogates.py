@@ -5,7 +5,8 @@ surrogate equals an entity of the corpus. A surrogate keeps the kind and the for
 replaces: separators, letter case and script, country code, card network and check digit, the top
 domain of an address, and the gender of a titled name.
 
-A draw depends on a secret key, the entity and the number of the attempt. All distinct entities draw
+Surnames and given names are entities of their own, so a person keeps one new surname with and without
+a given name. A draw depends on a secret key, the entity and the number of the attempt. All distinct entities draw
 at once; those whose draw is taken draw again. Texts without entities are never shuffled.
 """
 
@@ -46,7 +47,7 @@ NATIONAL_PHONE = "|".join((
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"\bAKIA[A-Z0-9]{16}\b|(?<=[=:] ?[\"']?)"
-              rf"(?<=(?i:{'|'.join(SECRETS)})[\"']? ?[=:] ?[\"']?)[^\s\"'][^\s\"]{{4,}}[^\s\"']",
+              rf"(?<=(?i:{'|'.join(SECRETS)})[\"']? ?[=:] ?[\"']?)(?=[^\s\"]*[\p{{L}}\p{{N}}])[^\s\"'][^\s\"]{{4,}}[^\s\"']",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![\d-])",
     "phone": NATIONAL_PHONE + r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{10,14}(?!\d)",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -132,27 +133,33 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
-def _person(name: Column, key: str, attempt: Column) -> Column:
-    """Title, then a given name of its gender if there was one, then a surname; both by the old ones."""
-    parts = F.split(name, " ")
-    title, surname = F.element_at(parts, 1), F.element_at(parts, -1)
-    cyrillic = surname.rlike(r"\p{IsCyrillic}")
-    gender = F.when(F.rtrim(F.replace(title, F.lit("."), F.lit(""))).isin(*MALE), "m").otherwise("f")
+def _choose(choices: tuple[str, ...], number: Column) -> Column:
+    return F.get(F.array(*map(F.lit, choices)), F.pmod(number, F.lit(len(choices))))
 
-    def seeded(*what: Column) -> Column:
-        return F.sha2(F.concat_ws("|", F.lit(key), *what), 512)
 
-    def choose(choices: tuple[str, ...], number: Column) -> Column:
-        return F.get(F.array(*map(F.lit, choices)), F.pmod(number, F.lit(len(choices))))
+def _surname(old: Column, seed: Column, attempt: Column) -> Column:
+    """Syllables of the old name's script, one more with every attempt."""
+    cyrillic = old.rlike(r"\p{IsCyrillic}")
+    return F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(3) + attempt), lambda i: F.when(
+        cyrillic, _choose(SYLLABLES["cyrillic"], _byte(seed, i))).otherwise(
+        _choose(SYLLABLES["latin"], _byte(seed, i)))), ""))
 
-    given_seed = _byte(seeded(F.element_at(parts, 2), attempt.cast("string")), F.lit(0))
-    given = F.coalesce(*(F.when((gender == g) & (cyrillic == (script == "cyrillic")), choose(names, given_seed))
-                         for (g, script), names in GIVEN.items()))
-    seed = seeded(surname, attempt.cast("string"))
-    family = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(3) + attempt), lambda i: F.when(
-        cyrillic, choose(SYLLABLES["cyrillic"], _byte(seed, i))).otherwise(
-        choose(SYLLABLES["latin"], _byte(seed, i)))), ""))
-    return F.concat_ws(" ", title, F.when(F.size(parts) > 2, given), family)
+
+def _given(kind: Column, old: Column, seed: Column, attempt: Column) -> Column:
+    """A given name of the gender and script; later attempts join two or more, as in Anna-Maria."""
+    cyrillic = old.rlike(r"\p{IsCyrillic}")
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.ceil(attempt / 3).cast("int")), lambda i: F.coalesce(*(
+        F.when((kind == f"given {gender}") & (cyrillic == (script == "cyrillic")), _choose(names, _byte(seed, i)))
+        for (gender, script), names in GIVEN.items()))), "-")
+
+
+def _names(person: Column) -> Column:
+    """The parts of a titled name that are entities of their own: the surname, and a given name if any."""
+    parts = F.split(person, " ")
+    gender = F.when(F.rtrim(F.replace(F.element_at(parts, 1), F.lit("."), F.lit(""))).isin(*MALE), "given m")
+    given = F.struct(F.coalesce(gender, F.lit("given f")).alias("kind"), F.element_at(parts, 2).alias("identity"))
+    surname = F.struct(F.lit("surname").alias("kind"), F.element_at(parts, -1).alias("identity"))
+    return F.when(F.size(parts) > 2, F.array(given, surname)).otherwise(F.array(surname))
 
 
 def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
@@ -170,8 +177,11 @@ def _draw(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
             .when(kind == "phone", F.concat(_pick("23456789", _byte(seed, F.lit(20))),
                                             F.substring(_redraw(identity, seed), 2, 9)))
             .when(kind == "number", _redraw(identity, seed))
-            .when(kind == "person", _person(identity, key, attempt))
+            .when(kind == "surname", _surname(identity, seed, attempt))
+            .when(kind.startswith("given"), _given(kind, identity, seed, attempt))
             .when(identity.startswith("AKIA"), F.concat(F.lit("AKIA"), F.substring(_redraw(identity, seed), 5, 100)))
+            # Later draws of a crowded format, such as six-digit codes, are longer.
+            .when(attempt > 3, F.concat(attempt.cast("string"), _redraw(identity, seed)))
             .otherwise(_redraw(identity, seed)))
 
 
@@ -196,7 +206,8 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = drawn.withColumn("surrogate", _draw(F.col("kind"), F.col("identity"), F.col("attempt"), key))
         drawn = save_table(drawn, "surrogates")
         first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "identity")).alias("first"))
-        taken = entities.select("kind", F.col("identity").alias("surrogate"), F.lit(True).alias("taken"))
+        # A given name may well be somebody else's: the surname beside it is new.
+        taken = entities.where(~F.col("kind").startswith("given")).select("kind", F.col("identity").alias("surrogate"), F.lit(True).alias("taken"))
         drawn = (drawn.join(first, ["kind", "surrogate"]).join(taken, ["kind", "surrogate"], "left")
                  .withColumn("again", F.col("taken").isNotNull() | (F.col("first.identity") != F.col("identity"))))
         if not drawn.where("again").limit(1).count():
@@ -235,10 +246,17 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
             F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("entities")), "marked_texts")
     kind = _kind(F.col("entity"))
     spots = (marked.select("row", F.posexplode("entities").alias("place", "entity"))
-             .withColumn("kind", kind).withColumn("identity", _identity(F.col("kind"), F.col("entity"))))
+             .withColumn("kind", kind)
+             .withColumn("parts", F.when(F.col("kind") == "person", _names(F.col("entity"))).otherwise(F.array(F.struct(
+                 "kind", _identity(F.col("kind"), F.col("entity")).alias("identity")))))
+             .select("row", "place", "entity", F.when(F.col("kind") == "person", F.substring_index("entity", " ", 1))
+                     .alias("title"), F.posexplode("parts").alias("part", "x")).select("*", "x.*").drop("x"))
     surrogates = draw_surrogates(save_table(spots.select("kind", "identity").distinct(), "entities"), key)
     new = (spots.join(surrogates, ["kind", "identity"])
-           .select("row", F.struct("place", _render(F.col("kind"), F.col("entity"), F.col("surrogate"))
+           .select("row", "place", "title", F.struct("part", _render(F.col("kind"), F.col("entity"), F.col("surrogate"))
+                                                     .alias("new")).alias("name"))
+           .repartition("row").groupBy("row", "place", "title").agg(F.sort_array(F.collect_list("name")).alias("names"))
+           .select("row", F.struct("place", F.concat_ws(" ", "title", F.transform("names", lambda x: x["new"]))
                                    .alias("new")).alias("spot"))
            .groupBy("row").agg(F.transform(F.sort_array(F.collect_list("spot")), lambda x: x["new"]).alias("new")))
     replaced = marked.join(new, "row").withColumn("names", _untitled(F.col("entities"), F.col("new")))

@@ -274,6 +274,31 @@ def test_surrogates_of_other_forms(spark):
     assert found[2] == texts[2].replace("John", name[1]).replace("Smith ", name[2] + " ").replace("Smith'", name[2] + "'")
 
 
+def test_surrogates_of_masked_and_crowded_secrets(spark):
+    """All secrets here are made up for the test; the codes use up all there are of two digits."""
+    texts = ["password: ******** and token: ------", "password: ***a****"]
+    texts += [f"token: ----{i:02}----" for i in range(100)]
+    found = [r.text for r in surrogates.replace_entities(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string"), "test key").orderBy("doc_id").collect()]
+    assert found[0] == texts[0] and found[1] != texts[1]
+    assert len(set(found[2:])) == 100 and not set(found[2:]) & set(texts)
+
+
+def test_surrogates_keep_people_together(spark):
+    """Made-up people: every new surname belongs to one old one, with and without a given name."""
+    letters = "abcdefghij"
+    names = ["X" + "".join(letters[int(c)] for c in f"{i:04}") for i in range(3_000)]
+    given = ["Y" + "".join(letters[int(c)] for c in f"{i:03}") for i in range(200)]
+    texts = [f"Mr. {given[i % 200]} {name} met Mr. {name} and Mrs. {given[i * 7 % 200]} {name}." for i, name in enumerate(names)]
+    found = surrogates.replace_entities(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string"), "test key").orderBy("doc_id").collect()
+    people = [re.fullmatch(r"Mr\. (\S+) (\w+) met Mr\. (\w+) and Mrs\. (\S+) (\w+)\.", r.text).groups() for r in found]
+    assert all(a == b == c for _, a, b, _, c in people)
+    assert len({p[1] for p in people}) == 3_000
+    assert len({(i % 200, p[0]) for i, p in enumerate(people)}) == len({p[0] for p in people}) == 200
+    assert len({(i * 7 % 200, p[3]) for i, p in enumerate(people)}) == len({p[3] for p in people}) == 200
+
+
 def test_shards(docs, rows, no_docs):
     found = sharding.shard_documents(docs, 5).collect()
     size = {r[0]: len((r[1] or "").encode()) + 8 for r in rows}
