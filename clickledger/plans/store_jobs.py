@@ -286,30 +286,30 @@ def _value_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live keys at the end of the period, written as a table."""
-    return save_table(values.live_values(_value_ops(spark, data_dir), PERIOD_END), "value-state")
+    return save_table(values.value_state(_value_replay(spark, data_dir)), "value-state")
 
 
 def key_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds left for every key the log names (-1 no deadline, -2 absent)."""
-    state = values.live_values(_value_ops(spark, data_dir), PERIOD_END)
+    state = values.value_state(_value_replay(spark, data_dir))
     return values.key_ttl(state, values.named_keys(_value_ops(spark, data_dir)), PERIOD_END)
 
 
 def key_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every key the log names is live at the end of the period."""
-    state = values.live_values(_value_ops(spark, data_dir), PERIOD_END)
+    state = values.value_state(_value_replay(spark, data_dir))
     return values.key_exists(state, values.named_keys(_value_ops(spark, data_dir)))
 
 
 def key_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live session keys ending in 0 or 5 (glob ``sess:*[05]``)."""
-    state = values.live_values(_value_ops(spark, data_dir), PERIOD_END)
+    state = values.value_state(_value_replay(spark, data_dir))
     return state.where(matches_glob(F.col("key"), "sess:*[05]")).select("key")
 
 
 def value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current value of every key the log names, null when not live."""
-    state = values.live_values(_value_ops(spark, data_dir), PERIOD_END)
+    state = values.value_state(_value_replay(spark, data_dir))
     return values.value_lookup(state, values.named_keys(_value_ops(spark, data_dir)))
 
 
@@ -325,12 +325,12 @@ def value_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte length, first four and last two bytes of every live value."""
-    return values.value_slice(values.live_values(_value_ops(spark, data_dir), PERIOD_END))
+    return values.value_slice(values.value_state(_value_replay(spark, data_dir)))
 
 
 def key_expire_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expiry of a keyed value during the period, with its time."""
-    return values.expirations(_value_replay(spark, data_dir))
+    return values.expiry_sweep(_value_ops(spark, data_dir), PERIOD_END)
 
 
 def store_command_errors(spark: SparkSession, data_dir: str) -> DataFrame:

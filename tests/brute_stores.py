@@ -8,15 +8,14 @@ from __future__ import annotations
 
 import re
 
-_INT = re.compile(r"(?:0|-?[1-9][0-9]*)\Z")
+_INT = re.compile(r"-?(?:0|[1-9][0-9]*)\Z")
 LO, HI = -(1 << 63), (1 << 63) - 1
 
 
 def _int(text):
     if text is None or not _INT.match(text):
         return None
-    v = int(text)
-    return v if LO <= v <= HI else None
+    return int(text)
 
 
 def cells(ops):

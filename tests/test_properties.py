@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from clickledger.operators.keyed import attrs, lists, sets, values
+from clickledger.operators.keyed import attrs, lists, sets, timeline, values
 from tests import brute_stores as B
 
 TS = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -24,7 +25,7 @@ set_cmd = st.one_of(
     st.tuples(st.just("smove"), keys, members, keys),
 )
 big = (1 << 63) - 3
-attr_values = st.sampled_from(["1", "-2", "007", "-0", "x", "", str(big), "9", None])
+attr_values = st.sampled_from(["1", "-2", "007", "-0", "x", "", str(big), "9", str(-big - 5), None])
 attr_cmd = st.tuples(st.sampled_from(["hset", "hsetnx", "hincrby", "hdel"]),
                      st.sampled_from(["f1", "f2"]), attr_values)
 list_cmd = st.tuples(st.sampled_from(["lpush", "rpush", "lpop", "rpop", "lset", "lrem", "ltrim"]),
@@ -74,15 +75,21 @@ value_cmd = st.tuples(
     st.sampled_from(["set", "setnx", "setex", "incrby", "decrby", "append", "setrange", "expire",
                      "expireat", "persist", "del", "rename", "renamenx"]),
     st.sampled_from(["a", "b", "c"]),
-    st.sampled_from(["1", "-3", "x", "09", "", None]),
+    st.sampled_from(["1", "-3", "x", "09", "-0", "", None]),
     st.sampled_from([0, 1, 5, 30, -2, None]),
     st.sampled_from(["a", "b", "c", None]),
 )
 
 
-@SETTINGS
-@given(st.lists(value_cmd, min_size=1, max_size=30))
-def test_values_match_model(spark, cmds):
+# Keys that renames and patches never touch take another way.
+counter_cmd = value_cmd.filter(lambda c: c[1] not in ("append", "setrange", "rename", "renamenx"))
+
+
+@pytest.mark.parametrize("stretch", [4, 1_000_000])
+@settings(SETTINGS, max_examples=SETTINGS.max_examples // 4 or 1)
+@given(st.one_of(st.lists(value_cmd, min_size=1, max_size=30), st.lists(counter_cmd, min_size=1, max_size=30)))
+def test_values_match_model(spark, stretch, cmds):
+    timeline.STRETCH = stretch
     base = int(TS.timestamp())
     rows, clock = [], 0
     for i, (step, op, key, value, amount, target) in enumerate(cmds):
@@ -102,11 +109,9 @@ def test_values_match_model(spark, cmds):
     micros = (lambda t: None if t is None else round(t.timestamp() * 1e6))
     assert {r.key: (bytes(r.value), micros(r.expires_at))
             for r in values.value_state(replayed).collect()} == live
-    assert {r.key: bytes(r.value) for r in values.live_values(ops, as_of).collect()} == {
-        k: v[0] if isinstance(v, tuple) else v for k, v in live.items()}
     assert {r.seq: (None if r.previous is None else bytes(r.previous))
             for r in values.value_previous(replayed).collect()} == prev
     assert {r.seq: r.value_after for r in values.value_running_total(replayed).collect()} == totals
     assert sorted(r.seq for r in values.value_errors(replayed).collect()) == sorted(errors)
-    assert sorted((r.key, micros(r.expired_at)) for r in values.expirations(replayed).collect()) \
-        == sorted(expired)
+    for found in (values.expirations(replayed), values.expiry_sweep(ops, as_of)):
+        assert sorted((r.key, micros(r.expired_at)) for r in found.collect()) == sorted(expired)

@@ -271,4 +271,4 @@ def test_counter_limits(spark):
     as_of = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
     totals = values.value_running_total(values.value_replay(ops, as_of)).collect()
     assert {r.seq: r.value_after for r in totals} == {1: -1, 2: 2**63 - 1, 3: None, 4: 2**63 - 1, 5: None}
-    assert {r.key: int(r.value) for r in values.live_values(ops, as_of).collect()} == {"a": 2**63 - 1, "b": 2**63 - 1}
+    assert {r.key: int(r.value) for r in values.value_state(values.value_replay(ops, as_of)).collect()} == {"a": 2**63 - 1, "b": 2**63 - 1}
