@@ -1,10 +1,17 @@
 """Ordered lists rebuilt from push / pop / lset / lrem / ltrim, and reads over them.
 
-Positions shift with every push and pop, so a list's commands fold in order per key
-(state: the list itself, a deque so pushes and pops at either end are O(1)). Reads over
-the result (lengths, slices, trims, sorted views) are joins and aggregates on
-(key, pos, value) rows. A command missing an argument its op needs (a pushed value, an
-index, a count) is malformed and changes nothing.
+A list without ``lrem`` is a window on a line of places. Pushes, pops and trims move its two ends, and a
+push or an ``lset`` writes one place, so its elements are the last values written between the final ends.
+Only the length decides how far the ends move. A log is therefore cut into stretches: each first says how it
+changes the length, whatever that was, then all of them run at once with the lengths they start from. No
+task holds a list, and one that is only pushed to and popped from spreads over many.
+
+``lrem`` moves the elements behind the removed ones, so such lists are folded in order per key. Both ways
+start anew wherever a trim empties the list.
+
+Reads over the result (lengths, slices, trims, sorted views) are joins and aggregates on (key, pos, value)
+rows. A command missing an argument its op needs (a pushed value, an index, a count) is malformed and
+changes nothing.
 """
 
 from __future__ import annotations
@@ -15,8 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickledger.operators.keyed import timeline
 from clickledger.operators.keyed.common import positions_within
 from clickledger.operators.keyed.replay import replay
+from clickledger.operators.keyed.timeline import earlier, log_end
+from clickledger.sources.tables import save_table
 
 _OUT = T.StructType([
     T.StructField("kind", T.StringType()),    # 'state' or 'error'
@@ -48,8 +58,6 @@ class _ListFold:
         if self.last is None:
             self.last = cmd["last_segment"]
         op, items = cmd["op"], self.items
-        if any(cmd[arg] is None for arg in _NEEDS.get(op, ())):
-            return ()
         if op == "lpush":
             items.appendleft(cmd["value"])
         elif op == "rpush":
@@ -99,26 +107,151 @@ def _remove(items: deque, value, count: int) -> deque:
 
 
 _FIRST = -(1 << 63)
+_ENDLESS = 1 << 62
+
+
+class _LengthEffect:
+    """How a stretch changes a list's length n: to n + shift, but no less than low and no more than high."""
+
+    def __init__(self, entity: tuple):
+        self.entity = entity
+        self.shift, self.low, self.high = 0, 0, _ENDLESS
+
+    def step(self, cmd: dict):
+        op, a, b, high = cmd["op"], cmd["a"], cmd["b"], _ENDLESS
+        if op == "ltrim":
+            shift = b + 1 if a < 0 else b + 1 - a if b < 0 else -a
+            if (a < 0) == (b < 0):
+                high = max(0, b + 1 - a)
+        else:
+            shift = {"lpush": 1, "rpush": 1, "lpop": -1, "rpop": -1}.get(op, 0)
+        self.shift += shift
+        self.low, self.high = (min(high, max(0, n + shift)) for n in (self.low, self.high))
+        return ()
+
+    def finish(self):
+        key, segment, stretch = self.entity
+        return [{"key": key, "segment": segment, "stretch": stretch,
+                 "shift": self.shift, "low": self.low, "high": self.high}]
+
+
+class _Lengths:
+    """The length that each stretch of a list starts with."""
+
+    def __init__(self, entity: tuple):
+        self.length = 0
+
+    def step(self, effect: dict):
+        start, self.length = self.length, min(effect["high"], max(effect["low"], self.length + effect["shift"]))
+        return [{**effect, "start": start}]
+
+    def finish(self):
+        return ()
+
+
+class _Writes:
+    """The places that a stretch writes, counted from the head that it starts with, and where it ends."""
+
+    def __init__(self, entity: tuple):
+        self.names = dict(zip(("key", "segment", "stretch"), entity))
+        self.head, self.tail = 0, None
+
+    def step(self, cmd: dict):
+        if self.tail is None:
+            self.tail, self.names["final"] = cmd["start"], cmd["last_segment"]
+        op, place, length = cmd["op"], None, self.tail - self.head
+        if op == "lpush":
+            self.head = place = self.head - 1
+        elif op == "rpush":
+            place, self.tail = self.tail, self.tail + 1
+        elif op == "lpop":
+            self.head += length > 0
+        elif op == "rpop":
+            self.tail -= length > 0
+        elif op == "lset":
+            index = resolve(cmd["a"], length)
+            if not 0 <= index < length:
+                return [{**self.names, "kind": "error", "seq": cmd["seq"], "op": op}]
+            place = self.head + index
+        elif op == "ltrim":
+            first, last = max(resolve(cmd["a"], length), 0), min(resolve(cmd["b"], length), length - 1)
+            self.head, self.tail = self.head + first, self.head + max(first, last + 1)
+        return () if place is None else [
+            {**self.names, "kind": "write", "seq": cmd["seq"], "place": place, "value": cmd["value"]}]
+
+    def finish(self):
+        return [{**self.names, "kind": "end", "place": self.head, "length": self.tail - self.head}]
+
+
+_PART = ["key", "segment", "stretch"]
+
+
+def _schema(columns: str) -> T.StructType:
+    """A schema from "name type" pairs, without a session."""
+    schema = T.StructType()
+    for column in columns.split(", "):
+        schema.add(*column.split())
+    return schema
+
+
+_EFFECT = _schema("key string, segment long, stretch long, shift long, low long, high long")
+_LENGTH = _schema("key string, segment long, stretch long, start long")
+_WRITTEN = _schema("kind string, key string, segment long, stretch long, place long, length long, "
+                   "value string, seq long, op string, final boolean")
+
+
+def _by_places(cmds: DataFrame, carry: bool) -> DataFrame:
+    """Final elements and failed commands of lists without removals."""
+    if carry:
+        effects = replay(cmds, _PART, _LengthEffect, _EFFECT)
+        cmds = cmds.join(replay(effects, ["key", "segment"], _Lengths, _LENGTH, order="stretch"), _PART)
+    else:
+        cmds = cmds.withColumn("start", F.lit(0).cast("long"))
+    written = save_table(replay(cmds, _PART, _Writes, _WRITTEN), "list-writes")
+    stretches = Window.partitionBy("key").orderBy("stretch")
+    ends = written.where("kind = 'end' and final").select(
+        "key", "stretch", F.coalesce(F.sum("place").over(stretches.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("from"), "place", "length")
+    window = ends.groupBy("key").agg(F.max_by(F.struct((F.col("from") + F.col("place")).alias("head"), "length"), "stretch")
+                                     .alias("list")).select("key", "list.*")
+    elements = (written.where("kind = 'write' and final").join(ends.select("key", "stretch", "from"), ["key", "stretch"])
+                .groupBy("key", (F.col("from") + F.col("place")).alias("place")).agg(F.max_by("value", "seq").alias("value"))
+                .join(window, "key").withColumn("pos", F.col("place") - F.col("head"))
+                .where("pos >= 0 and pos < length"))
+    nothing = F.lit(None)
+    return (elements.select(F.lit("state").alias("kind"), "key", "pos", "value", nothing.cast("long").alias("seq"),
+                            nothing.cast("string").alias("op"))
+            .union(written.where("kind = 'error'").select(
+                "kind", "key", nothing.cast("long"), nothing.cast("string"), "seq", "op")))
 
 
 def list_replay(ops: DataFrame) -> DataFrame:
     """Final elements (kind 'state') and failed lset commands (kind 'error') in one pass.
 
-    An ``ltrim a b`` with ``0 <= b < a`` empties the list whatever its length, so the
-    commands after it do not depend on those before: each key's log is cut there and the
-    pieces fold independently (only the last piece reports the final elements). A hot list
-    that is emptied now and then is spread over many tasks.
+    An ``ltrim a b`` with ``0 <= b < a`` empties the list whatever its length, so the commands after it do
+    not depend on those before, and each segment between such trims stands alone. Only the last one of a
+    key reports final elements.
     """
-    cmds = ops.select("seq", "op", "key", "value", "a", "b")
-    empties = ((F.col("op") == "ltrim") & (F.col("a") >= 0) & (F.col("b") >= 0)
-               & (F.col("b") < F.col("a")))
-    history = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("key")
-    cmds = (cmds.withColumn("seg", F.coalesce(F.max(F.when(empties, F.col("seq"))).over(history),
-                                              F.lit(_FIRST)))
-            .withColumn("last_segment", F.col("seg") == F.coalesce(
-                F.max(F.when(empties, F.col("seq"))).over(whole), F.lit(_FIRST))))
-    return replay(cmds, ["key", "seg"], _ListFold, _OUT)
+    lacks = F.lit(False)
+    for op, needs in _NEEDS.items():
+        for name in needs:
+            lacks |= (F.col("op") == op) & F.col(name).isNull()
+    cmds = ops.select("seq", "op", "key", "value", "a", "b").where(~lacks)
+    carry = log_end(cmds)[1]
+    empties = (F.col("op") == "ltrim") & (F.col("a") >= 0) & (F.col("b") >= 0) & (F.col("b") < F.col("a"))
+    cut = F.when(empties, F.col("seq"))
+    cmds = earlier(cmds, ["key"], {"segment": ("last", cut)}, carry).withColumn(
+        "segment", F.coalesce(cut, "segment", F.lit(_FIRST)))
+    # A trim from a negative to a positive index can leave less of a longer list.
+    shifts = (F.col("op") == "lrem") | ((F.col("op") == "ltrim") & (F.col("a") < 0) & (F.col("b") >= 0))
+    kinds = cmds.groupBy("key", "segment").agg(F.bool_or(shifts).alias("ordered"))
+    last = kinds.groupBy("key").agg(F.max("segment").alias("last"))
+    kinds = kinds.join(last, "key").select("key", "segment", "ordered", (F.col("segment") == F.col("last"))
+                                           .alias("last_segment"))
+    cmds = save_table(cmds.join(kinds, ["key", "segment"]).withColumn("stretch", F.expr(f"seq div {timeline.STRETCH}")),
+                      "list-commands")
+    return (replay(cmds.where("ordered"), ["key", "segment"], _ListFold, _OUT)
+            .unionByName(_by_places(cmds.where("not ordered"), carry)))
 
 
 def list_state(replayed: DataFrame) -> DataFrame:

@@ -55,9 +55,15 @@ def test_attrs_match_model(spark, cmds):
     assert sorted(r.seq for r in attrs.attr_errors(ops).collect()) == sorted(errors)
 
 
+# Lists without removals take another way.
+place_cmd = list_cmd.filter(lambda c: c[0] != "lrem" and not (c[0] == "ltrim" and c[2] < 0 <= c[3]))
+
+
+@pytest.mark.parametrize("stretch", [3, 1_000_000])
 @SETTINGS
-@given(st.lists(list_cmd, min_size=1, max_size=30))
-def test_lists_match_model(spark, cmds):
+@given(st.one_of(st.lists(place_cmd, min_size=1, max_size=30), st.lists(list_cmd, min_size=1, max_size=30)))
+def test_lists_match_model(spark, stretch, cmds):
+    timeline.STRETCH = stretch
     rows = [(i, TS, op, "k", v, a, b) for i, (op, v, a, b) in enumerate(cmds)]
     ops = spark.createDataFrame(rows, "seq long, ts timestamp, op string, key string, value string, a long, b long")
     expected, errors = B.lists([{"seq": i, "op": op, "key": k, "value": v, "a": a, "b": b}
