@@ -5,7 +5,7 @@ and an ``smove`` (to another key) sets FALSE on its source and, on its target, "
 source held the member just before, else unchanged". The target's value is therefore the
 OR of two earlier events: the source's previous event and the target's previous event.
 Only those arrival events are unknown up front; they form a small dependency graph (one
-node per move) that is resolved by repeated joins until every node is known. A member's
+node per move) that is resolved by repeated joins, which also shorten chains of moves. A member's
 presence in a set is the value of the newest event of the pair: an aggregate, combined
 map-side, so neither a hot set nor a hot member is gathered into one task.
 """
@@ -37,13 +37,24 @@ def _events(ops: DataFrame) -> DataFrame:
     return simple.unionByName(leave).unionByName(arrive)
 
 
-def _resolve_arrivals(events: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def _resolve_arrivals(events: DataFrame) -> DataFrame:
     """(key, member, seq, present) for every arrival event."""
-    nodes, known = _resolve(events, max_rounds)
+    nodes, known = _resolve(events)
     return known.join(nodes.select("key", "member", "seq"), ["key", "member", "seq"], "left_semi")
 
 
-def _resolve(events: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+def _follow(side: str) -> tuple[Column, Column]:
+    """What a pointer's target says: its value if known, else where to look next.
+
+    A target that itself waits for one event only is skipped, so chains of moves halve every round.
+    """
+    at, there = F.col(side), F.col(f"{side}_event")
+    value = F.when(at.isNull(), False).otherwise(there["present"])
+    single = F.when(there["second"].isNull(), there["first"]).when(there["first"].isNull(), there["second"])
+    return value, F.when(value.isNull(), F.coalesce(single, at))
+
+
+def _resolve(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The move nodes (arrival, source and target predecessors) and every needed value."""
     spark = events.sparkSession
     checkpoint_root(spark)
@@ -59,38 +70,31 @@ def _resolve(events: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame]:
     leaving = ev.where(F.col("kind") == _REMOVE).select(
         F.col("key").alias("src"), "member", "seq", F.col("prev_seq").alias("d1_seq"))
     nodes = arrivals.join(leaving, ["src", "member", "seq"], "left").checkpoint(eager=True)
-    # Values of every event an arrival depends on (arrivals themselves start unknown).
+    # Every event an arrival depends on is known, or an arrival that waits for up to two others.
     refs = (nodes.select(F.col("src").alias("key"), "member", F.col("d1_seq").alias("seq"))
             .unionByName(nodes.select("key", "member", F.col("d2_seq").alias("seq")))
             .where(F.col("seq").isNotNull()).distinct())
-    known = (ev.join(refs, ["key", "member", "seq"], "left_semi")
-             .select("key", "member", "seq",
-                     F.when(F.col("kind") == _ARRIVE, F.lit(None).cast("boolean"))
-                     .otherwise(F.col("kind") == _ADD).alias("present")))
-    known = known.unionByName(
-        nodes.join(known.select("key", "member", "seq"), ["key", "member", "seq"], "left_anti")
-        .select("key", "member", "seq", F.lit(None).cast("boolean").alias("present"))
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        v1 = known.select(F.col("key").alias("src"), "member", F.col("seq").alias("d1_seq"),
-                          F.col("present").alias("v1"))
-        v2 = known.select("key", "member", F.col("seq").alias("d2_seq"), F.col("present").alias("v2"))
-        step = (nodes.join(v1, ["src", "member", "d1_seq"], "left")
-                .join(v2, ["key", "member", "d2_seq"], "left"))
-        d1 = F.when(F.col("d1_seq").isNull(), F.lit(False)).otherwise(F.col("v1"))
-        d2 = F.when(F.col("d2_seq").isNull(), F.lit(False)).otherwise(F.col("v2"))
-        value = F.when(d1 | d2, F.lit(True)).when(~d1 & ~d2, F.lit(False))
-        resolved = step.select("key", "member", "seq", value.alias("present"))
-        updated = (known.join(resolved.withColumnRenamed("present", "new"), ["key", "member", "seq"], "left")
-                   .select("key", "member", "seq", F.coalesce("present", "new").alias("present"),
-                           (F.col("present").isNull() & F.col("new").isNotNull()).alias("changed"))
-                   ).checkpoint(eager=True)
-        known = updated.drop("changed")
-        if updated.where(F.col("changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError("set moves did not resolve")
-    return nodes, known
+    no_event = F.lit(None).cast("struct<key: string, seq: bigint>")
+    known = (ev.where(F.col("kind") != _ARRIVE).join(refs, ["key", "member", "seq"], "left_semi")
+             .select("key", "member", "seq", (F.col("kind") == _ADD).alias("present"),
+                     no_event.alias("first"), no_event.alias("second")))
+    waits = nodes.select(
+        "key", "member", "seq", F.lit(None).cast("boolean").alias("present"),
+        F.when(F.col("d1_seq").isNotNull(), F.struct(F.col("src").alias("key"), F.col("d1_seq").alias("seq"))).alias("first"),
+        F.when(F.col("d2_seq").isNotNull(), F.struct("key", F.col("d2_seq").alias("seq"))).alias("second"))
+    state = known.unionByName(waits).checkpoint(eager=True)
+    # The oldest open arrival always gets its value, so this comes to an end.
+    while not state.where(F.col("present").isNull()).isEmpty():
+        step = state.where(F.col("present").isNull())
+        for side in ("first", "second"):
+            there = state.select("member", F.struct("key", "seq").alias(side),
+                                 F.struct("present", "first", "second").alias(f"{side}_event"))
+            step = step.join(there, ["member", side], "left")
+        (one, first), (other, second) = _follow("first"), _follow("second")
+        step = step.select("key", "member", "seq", F.when(one | other, True).when(~one & ~other, False).alias("present"),
+                           first.alias("first"), F.when(~first.eqNullSafe(second), second).alias("second"))
+        state = state.where(F.col("present").isNotNull()).unionByName(step).checkpoint(eager=True)
+    return nodes, state.select("key", "member", "seq", "present")
 
 
 def set_state(ops: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def set_state(ops: DataFrame) -> DataFrame:
 def move_audit(ops: DataFrame) -> DataFrame:
     """Every smove with ``moved``: the source held the member then and the target differs."""
     moves = ops.where(F.col("op") == "smove").select("seq", "key", "member", "target")
-    nodes, known = _resolve(_events(ops), 100_000)
+    nodes, known = _resolve(_events(ops))
     held = nodes.join(
         known.select(F.col("key").alias("src"), "member", F.col("seq").alias("d1_seq"), "present"),
         ["src", "member", "d1_seq"], "left")

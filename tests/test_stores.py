@@ -272,3 +272,15 @@ def test_counter_limits(spark):
     totals = values.value_running_total(values.value_replay(ops, as_of)).collect()
     assert {r.seq: r.value_after for r in totals} == {1: -1, 2: 2**63 - 1, 3: None, 4: 2**63 - 1, 5: None}
     assert {r.key: int(r.value) for r in values.value_state(values.value_replay(ops, as_of)).collect()} == {"a": 2**63 - 1, "b": 2**63 - 1}
+
+
+def test_long_chain_of_set_moves(spark, monkeypatch):
+    """A member handed on 3,000 times takes rounds in the order of the logarithm of that."""
+    moves = [(0, "sadd", "s0", "m", None)] + [(i, "smove", f"s{i - 1}", "m", f"s{i}") for i in range(1, 3_001)]
+    moves += [(5_000 + i, "smove", f"t{i}", "n", f"t{i + 1}") for i in range(50)]
+    frame = type(spark.range(1))
+    rounds, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, eager=True: rounds.append(1) or checkpoint(self, eager))
+    ops = spark.createDataFrame(moves, "seq long, op string, key string, member string, target string")
+    assert [tuple(r) for r in sets.set_state(ops).collect()] == [("s3000", "m")]
+    assert len(rounds) < 20
