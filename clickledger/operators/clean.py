@@ -92,12 +92,16 @@ def rejects(records: DataFrame) -> DataFrame:
             .select(*RECORD_ID, F.col("rejected_line").alias("line"), "reason"))
 
 
-def line_rejects(parsed_lines: DataFrame) -> DataFrame:
+def line_outcomes(parsed_lines: DataFrame) -> DataFrame:
+    """How many ``lines`` of a log file share day, host, category and outcome, or are one rejected line."""
+    return parsed_lines.groupBy("outcome_code", "day", "host", "category_id", "rejected_line", "reason").agg(
+        F.count(F.lit(1)).alias("lines"))
+
+
+def line_rejects(outcomes: DataFrame) -> DataFrame:
     """Rejected lines of a plain log file with their reason."""
-    return (parsed_lines.groupBy("rejected_line", "reason")
-            .agg(F.count_if(F.col("outcome_code") > FILTERED).alias("lines"))
-            .where(F.col("lines") > 0)
-            .select(F.col("rejected_line").alias("line"), "reason", "lines"))
+    return (outcomes.where(F.col("outcome_code") > FILTERED)
+            .groupBy(F.col("rejected_line").alias("line"), "reason").agg(F.sum("lines").alias("lines")))
 
 
 def outcome_counts(records: DataFrame) -> DataFrame:

@@ -17,36 +17,40 @@ CATEGORY_KEY = ["day", "category_id"]
 REFERRER_KEY = ["day", "host", "category_id"]
 
 
-def _clicks(condition: Column | None = None) -> Column:
-    """Number of clean clicks in a group (rows of other outcomes count 0)."""
+def _clicks(condition: Column | None = None, lines: str | None = None) -> Column:
+    """Number of clean clicks in a group (rows of other outcomes count 0).
+
+    ``lines`` names a column that says how many clicks a row stands for.
+    """
     kept = F.col("outcome_code") == 0
-    return F.count_if(kept if condition is None else kept & condition)
+    kept = kept if condition is None else kept & condition
+    return F.count_if(kept) if lines is None else F.sum(F.when(kept, F.col(lines)))
 
 
-def daily_category_clicks(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+def daily_category_clicks(rows: DataFrame, by: list[str] | None = None, lines: str | None = None) -> DataFrame:
     """Clean clicks per (day, category_id), optionally per extra ``by`` columns too.
 
     ``rows`` are parsed rows with ``outcome_code``; the count is filtered after the
     aggregate, so the parse is never re-evaluated by a pushed-down predicate.
     """
-    return (rows.groupBy(*(by or []), *CATEGORY_KEY).agg(_clicks().alias("click_count"))
+    return (rows.groupBy(*(by or []), *CATEGORY_KEY).agg(_clicks(lines=lines).alias("click_count"))
             .where(F.col("click_count") > 0))
 
 
-def daily_referrer_clicks(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+def daily_referrer_clicks(rows: DataFrame, by: list[str] | None = None, lines: str | None = None) -> DataFrame:
     """Clean clicks per (day, host, category_id) among clicks with a referrer host."""
     return (rows.groupBy(*(by or []), *REFERRER_KEY)
-            .agg(_clicks(F.col("host").isNotNull()).alias("click_count"))
+            .agg(_clicks(F.col("host").isNotNull(), lines).alias("click_count"))
             .where(F.col("click_count") > 0))
 
 
-def both_reports(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+def both_reports(rows: DataFrame, by: list[str] | None = None, lines: str | None = None) -> DataFrame:
     """Both reports as one table: ``report`` is 'category' (host null) or 'referrer'."""
     by = by or []
-    category = daily_category_clicks(rows, by).select(
+    category = daily_category_clicks(rows, by, lines).select(
         *by, F.lit("category").alias("report"), "day", F.lit(None).cast("string").alias("host"),
         "category_id", "click_count")
-    referrer = daily_referrer_clicks(rows, by).select(
+    referrer = daily_referrer_clicks(rows, by, lines).select(
         *by, F.lit("referrer").alias("report"), "day", "host", "category_id", "click_count")
     return category.unionByName(referrer)
 

@@ -137,9 +137,10 @@ def log_file_reports(spark: SparkSession, data_dir: str, log_path: str | None =
     ``log_path`` names a text file or a folder of them; without it the table ``log_lines`` is read.
     Rejected lines are quarantined to a folder under the shared checkpoint folder.
     """
-    rows = clean.parse_lines(read_text_lines(spark, log_path or table_path(data_dir, "log_lines")))
-    clean.line_rejects(rows).write.mode("overwrite").parquet(fresh_dir(spark, "log-file-rejects"))
-    return reports.both_reports(rows)
+    lines = clean.parse_lines(read_text_lines(spark, log_path or table_path(data_dir, "log_lines")))
+    outcomes = save_table(clean.line_outcomes(lines), "log-file-outcomes")
+    save_table(clean.line_rejects(outcomes), "log-file-rejects")
+    return reports.both_reports(outcomes, lines="lines")
 
 
 def log_file_backfill(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
