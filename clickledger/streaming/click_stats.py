@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators import counters, reports
 from clickledger.operators.clean import FILTERED, RECORD_ID, distinct_records, is_kept, parse_records
-from clickledger.operators.offsets import merge_ranges, without_ranges
+from clickledger.operators.offsets import merge_ranges, stretch_runs, without_ranges
 
 log = logging.getLogger(__name__)
 
@@ -95,9 +95,11 @@ def _write_batch(store_dir: str, preview_rows: int, echo: bool):
         spark = batch.sparkSession
         if batch_id and batch_id % FOLD == 0:
             _fold(spark, store_dir, batch_id // FOLD)
-        seen = (spark.read.schema(_RANGES).parquet(_slot(store_dir, "ranges", batch_id - 1)) if batch_id
-                else spark.createDataFrame([], _RANGES))
-        rows = without_ranges(distinct_records(batch, SLIM_COLUMNS), seen).persist()
+        rows = distinct_records(batch, SLIM_COLUMNS)
+        if batch_id:
+            seen = spark.read.schema(_RANGES).parquet(_slot(store_dir, "ranges", batch_id - 1))
+            rows = without_ranges(rows, seen)
+        rows = rows.persist()
         try:
             preview = rows.where(is_kept()).orderBy(*RECORD_ID).limit(preview_rows).select(_names(_PREVIEW))
             rejected = (rows.where(F.col("outcome_code") > FILTERED).withColumnRenamed("rejected_line", "line")
@@ -105,12 +107,13 @@ def _write_batch(store_dir: str, preview_rows: int, echo: bool):
             table = reports.both_reports(rows).withColumn("kind", F.lit("count"))
             for kind, part in (("reject", rejected), ("preview", preview)):
                 table = table.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
-            read = rows.select("topic", "partition", "offset", F.col("offset").alias("last"), F.lit(0).alias("copies"))
+            read = stretch_runs(rows.select(*RECORD_ID, F.lit(0).alias("copies")))
+            ranges = merge_ranges(seen.union(read) if batch_id else read).coalesce(1)
             # Small tables take longer to plan and commit than to write, so they are written side by side.
             with ThreadPoolExecutor(3) as pool:
                 first = pool.submit(preview.collect)
                 writes = [pool.submit(_replace, part, _slot(store_dir, name, batch_id)) for name, part in
-                          (("recent", table), ("ranges", merge_ranges(seen.union(read)).coalesce(1)))]
+                          (("recent", table), ("ranges", ranges))]
                 shown = [first.result(), *[w.result() for w in writes]][0]
             if echo:
                 print(f"-------- batch {batch_id}: first {len(shown)} clean clicks --------")
