@@ -75,14 +75,13 @@ def parse_line(line: Column) -> dict[str, Column]:
     ts = parse_log_time(time_text)
     status_code = strict_int(status_text)
 
-    reason = (F.when(n_fields < 5, F.lit("too_few_fields"))
-              .when(n_tokens < 2, F.lit("bad_request"))
-              .when(is_category & category.isNull(), F.lit("bad_category"))
-              .when(ts.isNull(), F.lit("bad_time"))
-              .when(status_code.isNull(), F.lit("bad_status")))
-    code = F.coalesce(
-        F.when(reason.isNotNull(), F.array_position(F.array(*[F.lit(o) for o in OUTCOMES]), reason) - 1),
-        F.when(category_id == 0, F.lit(1)).otherwise(F.lit(0))).cast("int")
+    # The code is found first and names the reason. The other way round, the generated method gets
+    # too long for the JVM to compile, and parsing takes twice as long.
+    failed = {"too_few_fields": n_fields < 5, "bad_request": n_tokens < 2,
+              "bad_category": is_category & category.isNull(), "bad_time": ts.isNull(),
+              "bad_status": status_code.isNull(), "filtered": category_id == 0}
+    code = F.coalesce(*[F.when(check, F.lit(OUTCOMES.index(name))) for name, check in failed.items()], F.lit(0))
+    reason = F.when(code > 1, F.get(F.array(*[F.lit(o) for o in OUTCOMES]), code))
     return {
         "outcome_code": code,
         "ip": ip,

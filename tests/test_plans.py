@@ -8,6 +8,8 @@ import os
 import re
 
 from clickledger.plans import click_jobs as J
+from clickledger.sources.topic import read_records
+from clickledger.streaming.click_stats import slim_parsed
 
 
 def _formatted(df) -> str:
@@ -53,3 +55,11 @@ def test_no_filter_reevaluates_the_parse(spark, data_root):
         pushed = [l for l in plan.splitlines()
                   if l.lstrip().startswith("Condition") and ("split(" in l or "regexp" in l)]
         assert not pushed, name
+
+
+def test_stream_parse_is_compiled(spark, small_dir):
+    """The JVM never compiles a method of more than 8000 bytes, and interpreted parsing is slow."""
+    plan = slim_parsed(read_records(spark, small_dir))._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    assert stages.size() and all(stages.apply(i)._3().maxMethodCodeSize() <= 8000 for i in range(stages.size()))
