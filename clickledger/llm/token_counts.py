@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 _SEGMENT = re.compile("▁+[^▁]*")
 # Longer segments rarely repeat, and keeping them could fill the memory.
 CACHED_SEGMENTS, CACHED_LENGTH = 300_000, 64
-CACHED_PAIRS = 500_000
+CACHED_STEPS = 500_000
 # No model knows this character, so nothing merges with it.
 _BARRIER = "\U0010ffff"
 
@@ -50,12 +50,26 @@ class PrefixCounts:
         return int(np.flatnonzero(self.counts <= limit)[-1])
 
 
+class _Cache(dict):
+    """The results of a function by its argument; starts afresh when it holds ``CACHED_STEPS`` of them."""
+
+    def __init__(self, function):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, key):
+        if len(self) >= CACHED_STEPS:
+            self.clear()
+        value = self[key] = self._function(key)
+        return value
+
+
 class PrefixCounter:
     """Counts tokens with the SentencePiece model at ``path``."""
 
     def __init__(self, path: str):
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = model.vocab_size()
+        self._size = size = model.vocab_size()
         self._pieces = [model.id_to_piece(i) for i in range(size)]
         self._ids = {piece: i for i, piece in enumerate(self._pieces)
                      if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
@@ -68,32 +82,42 @@ class PrefixCounter:
                                          for i in range(len(start)) if start[i:] in self._ids)
         self._has_bytes = any(map(model.is_byte, range(size)))
         self._barrier = len(model.encode(_BARRIER))
-        self._follows = lru_cache(CACHED_PAIRS)(self._encoded_apart)
+        self._follows = _Cache(self._encoded_apart)
+        self._tails = _Cache(self._tail)
         self._seen: dict[str, bytes] = {}
 
-    def _encoded_apart(self, before: int, piece: int) -> bool:
-        """Whether the two pieces side by side are encoded as these two; ``before`` is -1 for none."""
-        pair = [before, piece] if before >= 0 else [piece]
-        return self.model.encode(_BARRIER + "".join(self._pieces[i] for i in pair))[self._barrier:] == pair
+    def _encoded_apart(self, pair: int) -> bool:
+        """Whether two pieces side by side are encoded as these two.
+
+        ``pair`` is the first one times the vocabulary size plus the second; the first is -1 for none.
+        """
+        before, piece = divmod(pair, self._size)
+        ids = [before, piece] if before >= 0 else [piece]
+        return self.model.encode(_BARRIER + "".join(self._pieces[i] for i in ids))[self._barrier:] == ids
+
+    def _tail(self, text: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        """The longest end of ``text`` that a piece starts with, and the pieces that this ends with."""
+        while text not in self._endings:
+            text = text[1:]
+        return text, self._endings[text]
 
     def _count(self, segment: str) -> bytes:
         """The tokens of every prefix of a segment but the empty one, as 32-bit numbers."""
-        endings, follows = self._endings, self._follows
-        last, counts = [-1], [0]  # the last token of each prefix, -1 for none or an unknown character
-        tail = ""  # the longest end of the prefix that a piece starts with
-        for end, char in enumerate(segment, 1):
-            tail += char
-            while tail not in endings:
-                tail = tail[1:]
-            for piece, length in endings[tail]:
-                if follows(last[end - length], piece):
-                    last.append(piece)
-                    counts.append(counts[end - length] + 1)
+        tails, follows, size = self._tails, self._follows, self._size
+        # The last token of each prefix times the vocabulary size; negative for none or an unknown character.
+        last, counts = [-size], [0]
+        tail = ""
+        for char in segment:
+            tail, endings = tails[tail + char]
+            for piece, length in endings:
+                if follows[last[-length] + piece]:
+                    counts.append(counts[-length] + 1)
+                    last.append(piece * size)
                     break
             else:
                 # Unknown characters are written as bytes, or a run of them as one token.
-                new = len(char.encode()) if self._has_bytes else int(end == 1 or last[-1] >= 0)
-                last.append(-1)
+                new = len(char.encode()) if self._has_bytes else int(len(last) == 1 or last[-1] >= 0)
+                last.append(-size)
                 counts.append(counts[-1] + new)
         return array("i", counts[1:]).tobytes()
 
