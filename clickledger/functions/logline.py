@@ -31,8 +31,6 @@ _INT_TEXT = r"^([+-]?[0-9]+)\z"
 # Leading date-time: 4-digit year, then 1-2 digit month, day, hour, minute, second, and no
 # digit right after it (trailing text such as a zone is ignored).
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?![0-9])"
-# Strict parse of that prefix: impossible dates, hour 24 and second 60 give null.
-_TIME_FORMAT = "yyyy-M-d H:m:s"
 
 
 def strict_int(text: Column) -> Column:
@@ -86,7 +84,7 @@ def parse_line(line: Column) -> dict[str, Column]:
         "outcome_code": code,
         "ip": ip,
         "ts": ts,
-        "day": F.date_format(ts, "yyyyMMdd"),
+        "day": day_text(ts),
         "category_id": category_id,
         "referrer": referrer,
         "status_code": status_code,
@@ -97,12 +95,15 @@ def parse_line(line: Column) -> dict[str, Column]:
 def parse_log_time(text: Column) -> Column:
     """Written local time of a log line as TIMESTAMP_NTZ, or null when it is not valid.
 
-    Validity is checked with an explicit zero offset, so no session time zone (and none of
-    its daylight-saving gaps) takes part; a valid prefix is then read as a wall-clock time.
+    No session time zone (and none of its daylight-saving gaps) takes part. Impossible dates, hour 24
+    and second 60 give null. A cast reads the time several times as fast as a format pattern.
     """
-    prefix = F.regexp_extract(text, _TIME_TEXT, 0)
-    valid = F.try_to_timestamp(F.concat(prefix, F.lit(" +0000")), F.lit(_TIME_FORMAT + " Z")).isNotNull()
-    return F.when(valid, F.to_timestamp_ntz(prefix, F.lit(_TIME_FORMAT)))
+    return F.regexp_extract(text, _TIME_TEXT, 0).try_cast("timestamp_ntz")
+
+
+def day_text(ts: Column) -> Column:
+    """The day of a time as ``yyyyMMdd``, from numbers, which is faster than a format pattern."""
+    return F.lpad((F.year(ts) * 10000 + F.month(ts) * 100 + F.day(ts)).cast("string"), 8, "0")
 
 
 def referrer_host(referrer: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 PARTITION = ["topic", "partition"]
 # Runs are first found inside stretches of this many offsets, so a large partition spreads over tasks.
-STRETCH = 1_000_000
+STRETCH = 100_000
 # A record is compared only with ranges that reach into its block of this many offsets.
 BLOCK = 10_000
 

@@ -40,6 +40,8 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
 FOLD = 50
+# A batch's rows are kept in at most this many parts per core.
+TASKS_PER_CORE = 4
 COUNTS = "report string, day string, host string, category_id int, click_count bigint"
 _RECORD = "topic string, partition int, offset bigint"
 _REJECTS = f"{_RECORD}, line string, reason string"
@@ -99,12 +101,14 @@ def _write_batch(store_dir: str, preview_rows: int, echo: bool):
         if batch_id:
             seen = spark.read.schema(_RANGES).parquet(_slot(store_dir, "ranges", batch_id - 1))
             rows = without_ranges(rows, seen)
-        rows = rows.persist()
+        # Streamed rows keep the session's number of shuffle partitions, and every step below reads them all.
+        rows = rows.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism).persist()
         try:
             preview = rows.where(is_kept()).orderBy(*RECORD_ID).limit(preview_rows).select(_names(_PREVIEW))
             rejected = (rows.where(F.col("outcome_code") > FILTERED).withColumnRenamed("rejected_line", "line")
                         .select(_names(_REJECTS)))
-            table = reports.both_reports(rows).withColumn("kind", F.lit("count"))
+            clicks = rows.groupBy("outcome_code", *reports.REFERRER_KEY).agg(F.count(F.lit(1)).alias("clicks"))
+            table = reports.both_reports(clicks, lines="clicks").withColumn("kind", F.lit("count"))
             for kind, part in (("reject", rejected), ("preview", preview)):
                 table = table.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
             read = stretch_runs(rows.select(*RECORD_ID, F.lit(0).alias("copies")))
@@ -121,7 +125,7 @@ def _write_batch(store_dir: str, preview_rows: int, echo: bool):
                 log.info("batch %d click %s", batch_id, row.asDict())
                 if echo:
                     print(row.asDict())
-            _replace(spark.createDataFrame([(batch_id,)], _COMMIT).coalesce(1), _slot(store_dir, "commits", batch_id))
+            _replace(spark.range(batch_id, batch_id + 1, 1, 1).toDF("batch_id"), _slot(store_dir, "commits", batch_id))
         finally:
             rows.unpersist()
 

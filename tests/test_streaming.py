@@ -81,3 +81,21 @@ def test_stream_starts_without_clean_clicks(spark, line):
     counted = streaming.microbatch_deltas(spark, store).where("report = 'category'").collect()
     assert {(r.batch_id, r.day, r.click_count) for r in counted} == {(1, "20260301", 1), (1, "20260227", 1)}
     assert streaming.preview_rows(spark, store).count() == 2
+
+
+def test_batch_tasks_follow_the_cores(spark):
+    """Many shuffle partitions don't split a small batch into as many tasks and files."""
+    base = os.path.join(checkpoint_root(spark), f"test-stream-{uuid.uuid4().hex}")
+    source, store, ckpt = (os.path.join(base, n) for n in ("source", "store", "ckpt"))
+    _records(spark, [(0, o, 6) for o in range(600)]).coalesce(1).write.parquet(source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        streaming.start_click_stats(topic_stream(spark, path=source), store, ckpt,
+                                    trigger={"availableNow": True}).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert streaming.rejected_lines(spark, store).count() == 600
+    files = os.listdir(os.path.join(store.removeprefix("file:"), "recent", "slot=0"))
+    most = click_stats.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert len([f for f in files if f.endswith(".parquet")]) <= most + 5
