click_stats_stream: compute each batch's outputs once

Symptom: every batch ran the same steps several times to write one set of tables.
Evidence: in Spark's event log up to six jobs filled the batch's cache side by side, the preview was sorted out twice and the clicks were grouped twice, since Spark doesn't reuse an exchange above a cached table.
Fix: collect the few preview rows first, which fills the cache once, write those rows as they are, and build both reports straight from the cached rows.
Effect: at 1 GB of input CPU 1394 -> 1568 s, shuffle 3.08 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 16.48 -> 9.03 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 5920 -> 6300 s, shuffle 17.57 -> 17.36 GB, spill 0.00 -> 0.00 GB, read 97.55 -> 54.11 GB, longest task 42 -> 49 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1793 -> 1484 s, shuffle 3.08 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 16.48 -> 9.03 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -104,27 +104,28 @@ def _write_batch(store_dir: str, preview_rows: int, echo: bool):
         # Streamed rows keep the session's number of shuffle partitions, and every step below reads them all.
         rows = rows.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism).persist()
         try:
-            preview = rows.where(is_kept()).orderBy(*RECORD_ID).limit(preview_rows).select(_names(_PREVIEW))
+            # Collected before the writes start: this fills the cache once, where queries side by side would each do it.
+            shown = rows.where(is_kept()).orderBy(*RECORD_ID).limit(preview_rows).select(_names(_PREVIEW)).toArrow()
+            preview = spark.createDataFrame(shown, _PREVIEW).coalesce(1)
             rejected = (rows.where(F.col("outcome_code") > FILTERED).withColumnRenamed("rejected_line", "line")
                         .select(_names(_REJECTS)))
-            clicks = rows.groupBy("outcome_code", *reports.REFERRER_KEY).agg(F.count(F.lit(1)).alias("clicks"))
-            table = reports.both_reports(clicks, lines="clicks").withColumn("kind", F.lit("count"))
+            table = reports.both_reports(rows).withColumn("kind", F.lit("count"))
             for kind, part in (("reject", rejected), ("preview", preview)):
                 table = table.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
             read = stretch_runs(rows.select(*RECORD_ID, F.lit(0).alias("copies")))
             ranges = merge_ranges(seen.union(read) if batch_id else read).coalesce(1)
             # Small tables take longer to plan and commit than to write, so they are written side by side.
-            with ThreadPoolExecutor(3) as pool:
-                first = pool.submit(preview.collect)
+            with ThreadPoolExecutor(2) as pool:
                 writes = [pool.submit(_replace, part, _slot(store_dir, name, batch_id)) for name, part in
                           (("recent", table), ("ranges", ranges))]
-                shown = [first.result(), *[w.result() for w in writes]][0]
+            for task in writes:
+                task.result()
             if echo:
                 print(f"-------- batch {batch_id}: first {len(shown)} clean clicks --------")
-            for row in shown:
-                log.info("batch %d click %s", batch_id, row.asDict())
+            for row in shown.to_pylist():
+                log.info("batch %d click %s", batch_id, row)
                 if echo:
-                    print(row.asDict())
+                    print(row)
             _replace(spark.range(batch_id, batch_id + 1, 1, 1).toDF("batch_id"), _slot(store_dir, "commits", batch_id))
         finally:
             rows.unpersist()

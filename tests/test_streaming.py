@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 
 import pytest
@@ -99,3 +100,52 @@ def test_batch_tasks_follow_the_cores(spark):
     files = os.listdir(os.path.join(store.removeprefix("file:"), "recent", "slot=0"))
     most = click_stats.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     assert len([f for f in files if f.endswith(".parquet")]) <= most + 5
+
+
+def test_batch_computes_its_outputs_once(spark, monkeypatch):
+    """The batch is cached before its tables are written; writing neither seeks the preview again nor regroups clicks."""
+    base = os.path.join(checkpoint_root(spark), f"test-stream-{uuid.uuid4().hex}")
+    source, store, ckpt = (os.path.join(base, n) for n in ("source", "store", "ckpt"))
+    _records(spark, [(0, o, o) for o in range(7)]).coalesce(1).write.parquet(source)
+    plans, replace = {}, click_stats._replace
+
+    def noted(table, path):
+        plans[path.split("/")[-2]] = table._jdf.queryExecution().executedPlan().toString()
+        replace(table, path)
+
+    monkeypatch.setattr(click_stats, "_replace", noted)
+    streaming.start_click_stats(topic_stream(spark, path=source), store, ckpt,
+                                trigger={"availableNow": True}).awaitTermination()
+    cached = r"InMemoryRelation[^\n]*\n[^\n]*AdaptiveSparkPlan isFinalPlan=(\w+)"
+    for name in ("recent", "ranges"):
+        assert set(re.findall(cached, plans[name])) == {"true"}
+    assert "TakeOrdered" not in plans["recent"]
+    assert len(re.findall(r"hashpartitioning\((?:outcome_code|day)#", plans["recent"])) == 2
+
+
+def test_preview_keeps_odd_clicks_as_they_are(spark):
+    """Missing hosts, copies, empty records and hours that the session's time zone skips stay as written."""
+    base = os.path.join(checkpoint_root(spark), f"test-stream-{uuid.uuid4().hex}")
+    source, store, ckpt = (os.path.join(base, n) for n in ("source", "store", "ckpt"))
+    arrival = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
+    # Made up for the test; New York has no 02:30 on this day.
+    skipped = b"10.0.0.9\t2026-03-08 02:30:00\tGET www/4 HTTP/1.1\t-\t200"
+    odd = spark.createDataFrame([(None, value, "access-log", 1, o, arrival)
+                                 for o, value in ((0, skipped), (0, skipped), (1, None), (2, b""))], RECORD_SCHEMA)
+    _records(spark, [(0, 0, 0)]).union(odd).coalesce(1).write.parquet(source)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        streaming.start_click_stats(topic_stream(spark, path=source), store, ckpt,
+                                    trigger={"availableNow": True}).awaitTermination()
+        shown = streaming.preview_rows(spark, store).orderBy("partition", "offset").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r)[1:] for r in shown] == [
+        (0, 0, "10.0.0.1", dt.datetime(2026, 3, 1, 10), "20260301", 3, "a.example", 200, 0),
+        (1, 0, "10.0.0.9", dt.datetime(2026, 3, 8, 2, 30), "20260308", 4, None, 200, 0)]
+    assert streaming.rejected_lines(spark, store).count() == 2
+    counts = streaming.microbatch_deltas(spark, store).collect()
+    assert {(r.report, r.day, r.host, r.category_id, r.click_count) for r in counts} == {
+        ("category", "20260301", None, 3, 1), ("category", "20260308", None, 4, 1),
+        ("referrer", "20260301", "a.example", 3, 1)}
